@@ -28,15 +28,15 @@ SCORE_NAMES = {POSITIVE: "score_satisfied", NEGATIVE: "score_dissatisfied"}
 
 # ------------------------------------------------------------------ Naive Bayes
 
-def _nb_preparation(spark: SparkSession, folder: str):
+def nb_preparation(spark: SparkSession, folder: str):
     """Complete training rows with numbers replaced by decile buckets, and the bucketizer."""
     train = clean.drop_missing(tables.train(spark, folder))
     bucketizer = features.QuantileBucketizer(
         inputCols=NUMERICAL, outputCols=[c + "_bucket" for c in NUMERICAL]).fit(train)
-    return bucketizer, _bucketed(bucketizer, train)
+    return bucketizer, bucketed(bucketizer, train)
 
 
-def _bucketed(bucketizer, df: DataFrame) -> DataFrame:
+def bucketed(bucketizer, df: DataFrame) -> DataFrame:
     out = bucketizer.transform(df)
     return out.withColumns({c: F.col(c + "_bucket") for c in NUMERICAL}).drop(
         *[c + "_bucket" for c in NUMERICAL])
@@ -44,32 +44,32 @@ def _bucketed(bucketizer, df: DataFrame) -> DataFrame:
 
 def naive_bayes_model(spark: SparkSession, folder: str):
     """Fit preparation and model on training rows: (bucketizer, model, prepared train)."""
-    bucketizer, prepared = _nb_preparation(spark, folder)
+    bucketizer, prepared = nb_preparation(spark, folder)
     model = bayes.fit_naive_bayes(prepared, FEATURES, LABEL)
     return bucketizer, model, prepared
 
 
 def nb_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Log prior of each class over the prepared training rows."""
-    _, prepared = _nb_preparation(spark, folder)
+    _, prepared = nb_preparation(spark, folder)
     return bayes.class_counts(prepared, LABEL).select(LABEL, "rows", "log_prior")
 
 
 def nb_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Unsmoothed log likelihood of each feature value in each class."""
-    _, prepared = _nb_preparation(spark, folder)
+    _, prepared = nb_preparation(spark, folder)
     return bayes.value_counts(prepared, FEATURES, LABEL)
 
 
 def nb_feature_posterior(spark: SparkSession, folder: str) -> DataFrame:
     """P(class | feature value) for every feature value seen in training."""
-    _, prepared = _nb_preparation(spark, folder)
+    _, prepared = nb_preparation(spark, folder)
     return bayes.feature_posterior(prepared, FEATURES, LABEL)
 
 
 def _scored(spark: SparkSession, folder: str, split: str) -> DataFrame:
     bucketizer, model, prepared = naive_bayes_model(spark, folder)
-    rows = prepared if split == "train" else _bucketed(
+    rows = prepared if split == "train" else bucketed(
         bucketizer, clean.drop_missing(tables.val(spark, folder)))
     return model.transform(rows, SCORE_NAMES)
 
@@ -83,7 +83,7 @@ def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes accuracy on the prepared training and validation rows."""
     bucketizer, model, prepared = naive_bayes_model(spark, folder)
-    val = _bucketed(bucketizer, clean.drop_missing(tables.val(spark, folder)))
+    val = bucketed(bucketizer, clean.drop_missing(tables.val(spark, folder)))
     both = (prepared.withColumn("split", F.lit("train"))
             .unionByName(val.withColumn("split", F.lit("val"))))
     scored = model.transform(both, SCORE_NAMES)

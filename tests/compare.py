@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,11 +23,14 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = pd.Timestamp(v)
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
+        if v == v.normalize():
+            return v.date().isoformat()
         return v.isoformat()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
+    if isinstance(v, datetime.date):
         return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
