@@ -30,6 +30,21 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core.
+
+    Wide explodes (column pairs, long forms) and iterative model fits do
+    many times more work than the scan.  An input with fewer partitions than
+    the cluster's default parallelism (for example one large row group) is
+    repartitioned round-robin first; an input already split finer is left
+    alone, so large tables pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace NaN by NULL in the floating columns among ``columns`` (default all)."""
     names = list(columns) if columns is not None else df.columns
@@ -49,7 +64,7 @@ def as_text(df: DataFrame, name: str) -> Column:
 def discrete_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
                   value_name: str = "level") -> DataFrame:
     """One row per input row and column: ``keep..., column_name, <value_name>`` as text."""
-    return df.select(*keep, *[as_text(df, c).alias(c) for c in columns]).unpivot(
+    return spread(df).select(*keep, *[as_text(df, c).alias(c) for c in columns]).unpivot(
         list(keep), list(columns), "column_name", value_name)
 
 
@@ -63,7 +78,8 @@ def numeric_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     for c in columns:
         v = F.col(c).cast("double")
         exprs.append(F.when(F.isnan(v), F.lit(None)).otherwise(v).alias(c))
-    return df.select(*keep, *exprs).unpivot(list(keep), list(columns), "column_name", value_name)
+    return spread(df).select(*keep, *exprs).unpivot(list(keep), list(columns), "column_name",
+                                                    value_name)
 
 
 def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:

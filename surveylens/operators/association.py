@@ -19,6 +19,7 @@ from surveylens.functions.columns import (
     nan_to_null,
     numeric_long,
     one_row_join,
+    spread,
     unordered_pairs,
 )
 from surveylens.functions.stats import chi2_upper_tail, correlation_ratio
@@ -39,7 +40,7 @@ def pair_cells(df: DataFrame, columns: Sequence[str], diagonal: bool = False,
     cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                F.col(a).cast(cast).alias("level_a"),
                                F.col(b).cast(cast).alias("level_b")) for a, b in pairs])
-    ex = df.select(F.explode(cells).alias("__c")).select("__c.*")
+    ex = spread(df).select(F.explode(cells).alias("__c")).select("__c.*")
     return (ex.where(F.col("level_a").isNotNull() & F.col("level_b").isNotNull())
             .groupBy("col_a", "col_b", "level_a", "level_b").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -107,7 +108,7 @@ def correlation_ratio_matrix(df: DataFrame, categories: Sequence[str],
     df = nan_to_null(df, [*categories, *measures])
     cats = F.array(*[F.struct(F.lit(c).alias("col_a"), F.col(c).cast("string").alias("__lvl"))
                      for c in categories])
-    ex = df.select(F.explode(cats).alias("__c"), *[F.col(m).cast("double").alias(m)
+    ex = spread(df).select(F.explode(cats).alias("__c"), *[F.col(m).cast("double").alias(m)
                                                   for m in measures]) \
         .select("__c.*", *measures).where(F.col("__lvl").isNotNull())
     aggs = []

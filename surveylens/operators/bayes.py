@@ -3,8 +3,8 @@
 MLlib's NaiveBayes has no categorical model, so this one is composed from
 DataFrame operations: one partially aggregated count per (class, feature,
 value) is the whole model.  Scoring looks values up in that model with no
-shuffle of the scored rows: a compact model is broadcast as one map, and a
-model too large for that is joined feature by feature instead.
+shuffle of the scored rows: each feature's table of values is broadcast when
+its counted size allows, and joined with a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -18,17 +18,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveylens.functions.columns import nan_to_null
+from surveylens.functions.columns import nan_to_null, spread
 
-SEP = "\u001f"
 DEFAULT_FLOOR = 1e-6
-# Largest model, in (class, feature, value) entries, scored through one broadcast map.
-MAX_BROADCAST_ENTRIES = 2_000_000
+# Largest per-feature lookup table (distinct values) that scoring broadcasts.
+MAX_BROADCAST_ENTRIES = 1_000_000
 
 
 def feature_values(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Long form ``keep..., feature, value`` with values as text (NaN as NULL)."""
-    df = nan_to_null(df, features)
+    df = spread(nan_to_null(df, features))
     return df.select(*keep, *[F.col(f).cast("string").alias(f) for f in features]).unpivot(
         list(keep), list(features), "feature", "value")
 
@@ -50,15 +49,34 @@ def value_counts(prepared: DataFrame, features: Sequence[str], label: str) -> Da
         F.log(F.col("rows") / F.col("__class_rows")).alias("log_likelihood"))
 
 
+def per_class_table(likelihoods: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
+    """One row per (feature, value): the log likelihood of each class, in class order.
+
+    A class that never shows the value gets NULL, which scoring turns into
+    the floor.
+    """
+    keys = [f"__c{i}" for i in range(len(classes))]
+    idx = F.coalesce(*[F.when(F.col(label) == F.lit(c), F.lit(k)) for c, k in zip(classes, keys)])
+    wide = (likelihoods.withColumn("__k", idx)
+            .groupBy("feature", "value").pivot("__k", keys).agg(F.first("log_likelihood")))
+    return wide.select("feature", "value", F.array(*[F.col(k) for k in keys]).alias("__ll"))
+
+
 @dataclass
 class NaiveBayesModel:
-    """Fitted categorical Naive Bayes: class priors and per-value log likelihoods."""
+    """Fitted categorical Naive Bayes: class priors and per-value log likelihoods.
+
+    ``lookup`` holds one row per (feature, value) with the log likelihoods of
+    all classes; ``values_per_feature`` its size per feature, which decides
+    whether a feature's lookup table is broadcast.
+    """
 
     label: str
     features: list[str]
     classes: list[tuple[str, int, float]]   # (class, training rows, log prior)
     likelihoods: DataFrame                  # label, feature, value, rows, log_likelihood
-    entries: int
+    lookup: DataFrame                       # feature, value, __ll (array per class)
+    values_per_feature: dict[str, int]
     floor: float = DEFAULT_FLOOR
 
     @property
@@ -66,76 +84,67 @@ class NaiveBayesModel:
         """Classes from most to least frequent in training; breaks equal scores."""
         return [c for c, _, _ in sorted(self.classes, key=lambda t: (-t[1], t[0]))]
 
-    def _scores_by_map(self, df: DataFrame) -> tuple[DataFrame, dict[str, F.Column]]:
-        lik = self.likelihoods.agg(F.map_from_entries(F.collect_list(F.struct(
-            F.concat_ws(SEP, F.col(self.label), F.col("feature"), F.col("value")),
-            F.col("log_likelihood")))).alias("__model"))
-        # The model map is at most MAX_BROADCAST_ENTRIES entries (checked at fit).
-        joined = df.crossJoin(F.broadcast(lik))
-        log_floor = math.log(self.floor)
-        scores = {}
-        for cls, _, prior in self.classes:
-            total = F.lit(prior)
-            for f in self.features:
-                v = F.col(f).cast("string")
-                term = F.coalesce(F.try_element_at(
-                    F.col("__model"), F.concat_ws(SEP, F.lit(cls), F.lit(f), v)), F.lit(log_floor))
-                total = total + F.when(v.isNull(), F.lit(0.0)).otherwise(term)
-            scores[cls] = total
-        return joined, scores
-
-    def _scores_by_join(self, df: DataFrame) -> tuple[DataFrame, dict[str, F.Column]]:
-        log_floor = math.log(self.floor)
+    def _with_lookups(self, df: DataFrame) -> DataFrame:
+        """Join each feature's (value -> class log likelihoods) table by value.
+
+        A table of at most MAX_BROADCAST_ENTRIES values (counted at fit) is
+        broadcast, so scoring needs no shuffle of the scored rows; a larger
+        one is joined with a shuffle instead.
+        """
         out = df
-        names = {cls: i for i, (cls, _, _) in enumerate(self.classes)}
-        for f in self.features:
-            table = (self.likelihoods.where(F.col("feature") == f)
-                     .withColumn("__k", F.concat(F.lit("__l"), F.lit(f"_{f}_"), F.coalesce(
-                         *[F.when(F.col(self.label) == F.lit(c), F.lit(str(i)))
-                           for c, i in names.items()])))
-                     .groupBy(F.col("value").alias(f"__v_{f}"))
-                     .pivot("__k", [f"__l_{f}_{i}" for i in names.values()])
-                     .agg(F.first("log_likelihood")))
-            out = out.join(table, F.col(f).cast("string") == F.col(f"__v_{f}"), "left")
-        scores = {}
-        for cls, _, prior in self.classes:
-            total = F.lit(prior)
-            for f in self.features:
-                term = F.coalesce(F.col(f"__l_{f}_{names[cls]}"), F.lit(log_floor))
-                total = total + F.when(F.col(f).isNull(), F.lit(0.0)).otherwise(term)
-            scores[cls] = total
-        return out, scores
+        for i, f in enumerate(self.features):
+            side = self.lookup.where(F.col("feature") == F.lit(f)).select(
+                F.col("value").alias(f"__v_{i}"), F.col("__ll").alias(f"__ll_{i}"))
+            if self.values_per_feature.get(f, 0) <= MAX_BROADCAST_ENTRIES:
+                side = F.broadcast(side)
+            out = out.join(side, F.col(f).cast("string") == F.col(f"__v_{i}"), "left") \
+                .drop(f"__v_{i}")
+        return out
 
     def transform(self, df: DataFrame, score_names: dict[str, str] | None = None,
                   prediction: str = "prediction") -> DataFrame:
         """Add one score column per class and the predicted class.
 
-        NULL (or NaN) feature values add nothing to any score.  Equal scores
-        go to the class more frequent in training.
+        Each row looks up every feature value once and gets the log
+        likelihoods of all classes together.  NULL (or NaN) feature values add
+        nothing to any score.  Equal scores go to the class more frequent in
+        training.
         """
         df = nan_to_null(df, self.features)
         base_cols = df.columns
-        if self.entries <= MAX_BROADCAST_ENTRIES:
-            joined, scores = self._scores_by_map(df)
-        else:
-            joined, scores = self._scores_by_join(df)
+        looked = self._with_lookups(df)
+        log_floor = F.lit(math.log(self.floor))
         names = score_names or {c: f"score_{c}" for c, _, _ in self.classes}
+        score_cols = []
+        for k, (cls, _, prior) in enumerate(self.classes):
+            total = F.lit(prior)
+            for i, f in enumerate(self.features):
+                term = F.coalesce(F.col(f"__ll_{i}")[k], log_floor)
+                total = total + F.when(F.col(f).isNull(), F.lit(0.0)).otherwise(term)
+            score_cols.append(total.alias(names[cls]))
+        scored = looked.select(*base_cols, *score_cols)
         order = self.preferred_order
         best = F.array_max(F.array(*[
-            F.struct(scores[c].alias("s"), F.lit(len(order) - order.index(c)).alias("t"),
+            F.struct(F.col(names[c]).alias("s"), F.lit(len(order) - order.index(c)).alias("t"),
                      F.lit(c).alias("c")) for c in order]))
-        return joined.select(*base_cols, *[scores[c].alias(names[c]) for c in order],
+        return scored.select(*base_cols, *[F.col(names[c]) for c in order],
                              best["c"].alias(prediction))
 
 
 def fit_naive_bayes(prepared: DataFrame, features: Sequence[str], label: str,
                     floor: float = DEFAULT_FLOOR) -> NaiveBayesModel:
-    """Count the model on prepared rows; only the class list reaches the driver."""
-    likelihoods = value_counts(prepared, features, label)
+    """Count the model on prepared rows; only class and per-feature sizes reach the driver.
+
+    The fitted tables are checkpointed to the shared folder, so scoring reads
+    the small model instead of recounting the training rows.
+    """
+    likelihoods = value_counts(prepared, features, label).checkpoint(eager=True)
     classes = [(r[label], r["rows"], r["log_prior"])
                for r in class_counts(prepared, label).collect()]
-    entries = likelihoods.count()
-    return NaiveBayesModel(label, list(features), classes, likelihoods, entries, floor)
+    lookup = per_class_table(likelihoods, label, [c for c, _, _ in classes]).checkpoint(eager=True)
+    sizes = {r["feature"]: r["n"] for r in
+             lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return NaiveBayesModel(label, list(features), classes, likelihoods, lookup, sizes, floor)
 
 
 def feature_posterior(prepared: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveylens.functions.columns import nan_to_null, one_row_join
+from surveylens.functions.columns import FLOATING, nan_to_null, one_row_join
 
 DECILES = [i / 10 for i in range(11)]
 
@@ -113,8 +113,9 @@ class QuantileBucketizerModel(Model, HasInputCols, HasOutputCols):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = {}
         for c, o, edges in zip(self.getInputCols(), self.getOutputCols(), self.edges):
-            x = F.col(c).cast("double")
-            x = F.when(F.isnan(x), F.lit(None)).otherwise(x)
+            x = F.col(c)
+            if isinstance(dataset.schema[c].dataType, FLOATING):
+                x = F.when(F.isnan(x), F.lit(None)).otherwise(x)
             if edges:
                 count = reduce(lambda a, b: a + b, [(x >= F.lit(e)).cast("int") for e in edges])
             else:

@@ -14,7 +14,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveylens.functions.columns import nan_to_null, numeric_long, one_row_join, unordered_pairs
+from surveylens.functions.columns import (
+    nan_to_null,
+    numeric_long,
+    one_row_join,
+    spread,
+    unordered_pairs,
+)
 from surveylens.functions.stats import width_bin, widened_range
 
 
@@ -37,7 +43,8 @@ def pair_target_rate(df: DataFrame, columns: Sequence[str], label: str, positive
     cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                F.col(a).cast("string").alias("level_a"),
                                F.col(b).cast("string").alias("level_b")) for a, b in pairs])
-    exploded = df.select(F.coalesce(y, F.lit(0)).alias("__y"), F.explode(cells).alias("__c")) \
+    exploded = spread(df).select(F.coalesce(y, F.lit(0)).alias("__y"),
+                                 F.explode(cells).alias("__c")) \
         .select("__c.*", "__y").where(F.col("level_a").isNotNull() & F.col("level_b").isNotNull())
     counts = exploded.groupBy("col_a", "col_b", "level_a", "level_b").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("__y").alias("__pos"))
@@ -79,7 +86,7 @@ def numeric_grid_density(df: DataFrame, columns: Sequence[str], label: str, bins
     cells = F.array(*[F.struct(*[F.lit(c).alias(f"col_{n}") for c, n in zip(combo, names)],
                                *[F.col(f"__bin_{c}").alias(f"bin_{n}") for c, n in zip(combo, names)])
                       for combo in combos])
-    ex = binned.select(F.col(label), F.explode(cells).alias("__c")).select(label, "__c.*")
+    ex = spread(binned).select(F.col(label), F.explode(cells).alias("__c")).select(label, "__c.*")
     cond = None
     for n in names:
         nn = F.col(f"bin_{n}").isNotNull()
@@ -131,7 +138,7 @@ def numeric_by_category(df: DataFrame, discrete: Sequence[str], measures: Sequen
                      for c in discrete])
     meas = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                      for m in measures])
-    ex = (df.select(label, F.explode(cats).alias("__c"), meas.alias("__m"))
+    ex = (spread(df).select(label, F.explode(cats).alias("__c"), meas.alias("__m"))
           .select(label, "__c.*", F.explode("__m").alias("__mm"))
           .select("column_name", "level", label, "__mm.measure", "__mm.value"))
     out = ex.groupBy("column_name", "level", label, "measure").agg(

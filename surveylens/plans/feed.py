@@ -123,8 +123,6 @@ GROUP BY channel"""
 def feed_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes predictions for arriving records that skipped the satisfaction question."""
     bucketizer, model, _ = classifiers.naive_bayes_model(spark, folder)
-    # The model is read by every micro-batch: materialise it once.
-    model.likelihoods = model.likelihoods.checkpoint(eager=True)
 
     def score(batch: DataFrame) -> DataFrame:
         scored = model.transform(classifiers.bucketed(bucketizer, batch), classifiers.SCORE_NAMES)
