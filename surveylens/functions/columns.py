@@ -113,3 +113,39 @@ def mirror_pairs(df: DataFrame, swap: Sequence[tuple[str, str]] = ()) -> DataFra
     twins = df.where(F.col("col_a") != F.col("col_b")).select(
         *[renames.get(c, F.col(c)).alias(c) for c in df.columns])
     return df.unionByName(twins)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 how: str = "inner") -> DataFrame:
+    """Join on equal keys where NULL matches NULL, keeping one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"__rk_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__rk_{k}" for k in keys])
+
+
+def explode_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, ...]],
+                  cast: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column combination: ``keep..., __p, v0, v1, ...``.
+
+    ``__p`` is the combination's index in ``pairs``; values are cast once per
+    row before the explode, so each exploded row is a few primitive fields.
+    Turn ``__p`` back into names with ``pair_names``.
+    """
+    idx = {c: i for i, c in enumerate(columns)}
+    base = spread(df).select(*keep, *[F.col(c).cast(cast).alias(f"__x{i}")
+                                      for i, c in enumerate(columns)])
+    arity = len(pairs[0])
+    cells = F.array(*[F.struct(F.lit(k).alias("__p"),
+                               *[F.col(f"__x{idx[c]}").alias(f"v{j}") for j, c in enumerate(combo)])
+                      for k, combo in enumerate(pairs)])
+    return base.select(*keep, F.explode(cells).alias("__c")).select(
+        *keep, "__c.__p", *[f"__c.v{j}" for j in range(arity)])
+
+
+def pair_names(pairs: Sequence[tuple[str, ...]], position: int) -> Column:
+    """The name at ``position`` of combination ``__p``."""
+    return F.element_at(F.array(*[F.lit(p[position]) for p in pairs]), F.col("__p") + 1)

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from surveylens.functions.columns import (
     discrete_long,
+    explode_pairs,
     mirror_pairs,
     nan_to_null,
     numeric_long,
     one_row_join,
+    pair_names,
     spread,
     unordered_pairs,
 )
@@ -36,13 +38,11 @@ def pair_cells(df: DataFrame, columns: Sequence[str], diagonal: bool = False,
     """
     df = nan_to_null(df, columns)
     pairs = unordered_pairs(columns, diagonal=diagonal)
-    cast = "string" if as_text else "double"
-    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                               F.col(a).cast(cast).alias("level_a"),
-                               F.col(b).cast(cast).alias("level_b")) for a, b in pairs])
-    ex = spread(df).select(F.explode(cells).alias("__c")).select("__c.*")
-    return (ex.where(F.col("level_a").isNotNull() & F.col("level_b").isNotNull())
-            .groupBy("col_a", "col_b", "level_a", "level_b").agg(F.count(F.lit(1)).alias("rows")))
+    ex = explode_pairs(df, columns, pairs, "string" if as_text else "double")
+    counts = (ex.where(F.col("v0").isNotNull() & F.col("v1").isNotNull())
+              .groupBy("__p", "v0", "v1").agg(F.count(F.lit(1)).alias("rows")))
+    return counts.select(pair_names(pairs, 0).alias("col_a"), pair_names(pairs, 1).alias("col_b"),
+                         F.col("v0").alias("level_a"), F.col("v1").alias("level_b"), "rows")
 
 
 def _zero_filled(cells: DataFrame) -> DataFrame:
@@ -214,7 +214,8 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells are few.
     """
     pair = ["col_a", "col_b"]
-    cells = pair_cells(df, columns, diagonal=True, as_text=False)
+    # Several steps read the small cell table: materialise it once.
+    cells = pair_cells(df, columns, diagonal=True, as_text=False).checkpoint(eager=True)
     ra = _mid_ranks(cells, "a").drop("__t")
     rb = _mid_ranks(cells, "b").drop("__t")
     ranked = cells.join(ra, [*pair, "level_a"]).join(rb, [*pair, "level_b"])
@@ -241,7 +242,8 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     or of cells are ever formed.
     """
     pair = ["col_a", "col_b"]
-    cells = pair_cells(df, columns, diagonal=True, as_text=False)
+    # Several steps read the small cell table: materialise it once.
+    cells = pair_cells(df, columns, diagonal=True, as_text=False).checkpoint(eager=True)
     xs = cells.select(*pair, "level_a").distinct().withColumn(
         "__rx", F.dense_rank().over(Window.partitionBy(*pair).orderBy("level_a")))
     ys = cells.select(*pair, "level_b").distinct().withColumn(

@@ -22,8 +22,9 @@ from surveylens.functions.columns import (
     is_missing,
     nan_to_null,
     numeric_long,
+    spread,
 )
-from surveylens.functions.stats import width_bin, widened_range
+from surveylens.functions.stats import quantiles_from_counts, width_bin, widened_range
 
 
 def _q(name: str) -> str:
@@ -297,33 +298,48 @@ def value_counts_by_class(df: DataFrame, columns: Sequence[str], label: str) ->
 def profile_report(df: DataFrame, features: Sequence[str], max_ordinal_levels: int = 6) -> DataFrame:
     """Scale, missing values, distinct values, range, centre and mode per feature.
 
-    One aggregation computes everything; the scale follows ``infer_scales``.
-    ``mode`` is the most frequent value as text, ties going to the smallest.
+    Everything comes from one shuffle of (column, value) counts: counts,
+    range and mean aggregate them, the median interpolates over the running
+    counts of a column's distinct values, and the scale follows
+    ``infer_scales``.  ``mode`` is the most frequent value as text, ties
+    going to the smallest (numerically for numbers).
     """
     df = nan_to_null(df, features)
-    structs = []
-    for c in features:
-        dt = df.schema[c].dataType
-        x = F.col(c)
-        distinct = F.count_distinct(x).cast("long")
-        has_null = F.max(x.isNull().cast("int"))
-        if isinstance(dt, T.StringType):
-            scale = F.lit("nominal")
-            lo = hi = mean = median = F.lit(None).cast("double")
-        else:
-            if isinstance(dt, INTEGRAL):
-                scale = F.when(distinct + has_null <= max_ordinal_levels, F.lit("ordinal")) \
-                    .otherwise(F.lit("numerical"))
-            elif isinstance(dt, T.NumericType) or isinstance(dt, FLOATING):
-                scale = F.lit("numerical")
-            else:
-                raise ValueError(f"column {c} has unsupported type {dt.simpleString()}")
-            xd = x.cast("double")
-            lo, hi, mean, median = F.min(xd), F.max(xd), F.avg(xd), F.percentile(xd, F.lit(0.5))
-        structs.append(F.struct(
-            F.lit(c).alias("column_name"), scale.alias("scale"),
-            F.count(x).alias("non_null"), F.count_if(x.isNull()).cast("long").alias("missing"),
-            distinct.alias("distinct_values"), lo.alias("min"), hi.alias("max"),
-            mean.alias("mean"), median.alias("median"),
-            F.mode(x, True).cast("string").alias("mode")))
-    return _inline(df, structs)
+    types = {c: df.schema[c].dataType for c in features}
+    for c, dt in types.items():
+        if not isinstance(dt, (T.StringType, T.NumericType)):
+            raise ValueError(f"column {c} has unsupported type {dt.simpleString()}")
+    cells = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
+        (F.lit(None).cast("double") if isinstance(types[c], T.StringType)
+         else F.col(c).cast("double")).alias("num")) for c in features])
+    counts = (spread(df).select(F.explode(cells).alias("__c")).select("__c.*")
+              .groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("rows")))
+    present = F.col("text").isNotNull()
+    summary = counts.groupBy("column_name").agg(
+        F.sum(F.when(present, F.col("rows"))).alias("non_null"),
+        F.sum(F.when(~present, F.col("rows"))).alias("missing"),
+        F.count_if(present).cast("long").alias("distinct_values"),
+        F.max((~present).cast("int")).alias("__has_null"),
+        F.min("num").alias("min"), F.max("num").alias("max"),
+        (F.sum(F.col("num") * F.col("rows")) / F.sum(F.when(F.col("num").isNotNull(),
+                                                            F.col("rows")))).alias("mean"),
+        F.min_by("text", F.when(present, F.struct(-F.col("rows"), F.col("num"), F.col("text"))))
+        .alias("mode"))
+    medians = quantiles_from_counts(counts, ["column_name"], "num", "rows", [0.5])
+    kinds = df.sparkSession.createDataFrame(
+        [(c, "text" if isinstance(t, T.StringType) else
+          "integral" if isinstance(t, INTEGRAL) else "numeric") for c, t in types.items()],
+        "column_name string, kind string")
+    distinct_all = F.col("distinct_values") + F.coalesce(F.col("__has_null"), F.lit(0))
+    scale = (F.when(F.col("kind") == "text", F.lit("nominal"))
+             .when((F.col("kind") == "integral") & (distinct_all <= max_ordinal_levels),
+                   F.lit("ordinal"))
+             .otherwise(F.lit("numerical")))
+    out = kinds.join(summary, "column_name", "left").join(medians, "column_name", "left")
+    return out.select(
+        "column_name", scale.alias("scale"),
+        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min", "max", "mean", F.col("q0").alias("median"), "mode")

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import (
+    explode_pairs,
+    join_on_keys,
     nan_to_null,
     numeric_long,
     one_row_join,
+    pair_names,
     spread,
     unordered_pairs,
 )
-from surveylens.functions.stats import width_bin, widened_range
+from surveylens.functions.stats import quantiles_from_counts, width_bin, widened_range
 
 
 def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,15 +42,14 @@ def pair_target_rate(df: DataFrame, columns: Sequence[str], label: str, positive
     """
     df = nan_to_null(df, columns)
     pairs = unordered_pairs(columns)
-    y = (F.col(label) == F.lit(positive)).cast("int")
-    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                               F.col(a).cast("string").alias("level_a"),
-                               F.col(b).cast("string").alias("level_b")) for a, b in pairs])
-    exploded = spread(df).select(F.coalesce(y, F.lit(0)).alias("__y"),
-                                 F.explode(cells).alias("__c")) \
-        .select("__c.*", "__y").where(F.col("level_a").isNotNull() & F.col("level_b").isNotNull())
-    counts = exploded.groupBy("col_a", "col_b", "level_a", "level_b").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("__y").alias("__pos"))
+    y = F.coalesce((F.col(label) == F.lit(positive)).cast("int"), F.lit(0))
+    ex = explode_pairs(df.withColumn("__y", y), columns, pairs, "string", keep=["__y"])
+    agg = (ex.where(F.col("v0").isNotNull() & F.col("v1").isNotNull())
+           .groupBy("__p", "v0", "v1").agg(F.count(F.lit(1)).alias("rows"),
+                                           F.sum("__y").alias("__pos")))
+    counts = agg.select(pair_names(pairs, 0).alias("col_a"), pair_names(pairs, 1).alias("col_b"),
+                        F.col("v0").alias("level_a"), F.col("v1").alias("level_b"),
+                        "rows", "__pos")
     levels = _levels(df, columns)
     spark = df.sparkSession
     pair_df = spark.createDataFrame(pairs, "col_a string, col_b string")
@@ -141,10 +143,15 @@ def numeric_by_category(df: DataFrame, discrete: Sequence[str], measures: Sequen
     ex = (spread(df).select(label, F.explode(cats).alias("__c"), meas.alias("__m"))
           .select(label, "__c.*", F.explode("__m").alias("__mm"))
           .select("column_name", "level", label, "__mm.measure", "__mm.value"))
-    out = ex.groupBy("column_name", "level", label, "measure").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-        F.max("value").alias("max"))
-    return out.select("column_name", "level", label, "measure", "count", "mean", "min",
-                      F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                      F.col("__q")[2].alias("q3"), "max")
+    keys = ["column_name", "level", label, "measure"]
+    # Count each distinct value first: quartiles then run over distinct values only.
+    counts = ex.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__r"))
+    stats = counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("__r"))).alias("count"),
+        (F.sum(F.col("value") * F.col("__r"))
+         / F.sum(F.when(F.col("value").isNotNull(), F.col("__r")))).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    quart = quantiles_from_counts(counts, keys, "value", "__r", [0.25, 0.5, 0.75])
+    return join_on_keys(stats, quart, keys, "left").select(
+        *keys, F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "min",
+        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max")

@@ -92,9 +92,11 @@ def naive_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC of the Naive Bayes score difference on each split."""
+    bucketizer, model, prepared = naive_bayes_model(spark, folder)
+    val = bucketed(bucketizer, clean.drop_missing(tables.val(spark, folder)))
     rows = []
-    for split in ("train", "val"):
-        scored = _scored(spark, folder, split).withColumn(
+    for split, part in (("train", prepared), ("val", val)):
+        scored = model.transform(part, SCORE_NAMES).withColumn(
             "__margin", F.col("score_satisfied") - F.col("score_dissatisfied"))
         p, n, auc = bayes.area_under_roc(scored, "__margin", F.col(LABEL) == F.lit(POSITIVE))
         rows.append((split, p, n, auc))
