@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from surveylens.functions.columns import nan_to_null, spread
 
 DEFAULT_FLOOR = 1e-6
+# Largest number of values of one feature scored through a literal map in the plan.
+MAX_LITERAL_VALUES = 256
 # Largest per-feature lookup table (distinct values) that scoring broadcasts.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
@@ -68,7 +70,8 @@ class NaiveBayesModel:
 
     ``lookup`` holds one row per (feature, value) with the log likelihoods of
     all classes; ``values_per_feature`` its size per feature, which decides
-    whether a feature's lookup table is broadcast.
+    how a feature is looked up; ``small_features`` keeps the entries of the
+    features with few values, which scoring writes into the plan.
     """
 
     label: str
@@ -77,6 +80,7 @@ class NaiveBayesModel:
     likelihoods: DataFrame                  # label, feature, value, rows, log_likelihood
     lookup: DataFrame                       # feature, value, __ll (array per class)
     values_per_feature: dict[str, int]
+    small_features: dict[str, dict[str, list[float | None]]]
     floor: float = DEFAULT_FLOOR
 
     @property
@@ -85,14 +89,24 @@ class NaiveBayesModel:
         return [c for c, _, _ in sorted(self.classes, key=lambda t: (-t[1], t[0]))]
 
     def _with_lookups(self, df: DataFrame) -> DataFrame:
-        """Join each feature's (value -> class log likelihoods) table by value.
+        """Attach, per feature, the class log likelihoods of the row's value.
 
-        A table of at most MAX_BROADCAST_ENTRIES values (counted at fit) is
-        broadcast, so scoring needs no shuffle of the scored rows; a larger
-        one is joined with a shuffle instead.
+        A feature with at most MAX_LITERAL_VALUES values is looked up in a
+        literal map held in the plan, so scoring needs neither a join nor a
+        shuffle.  A feature with more values joins its table by value:
+        broadcast up to MAX_BROADCAST_ENTRIES values, shuffled beyond.
         """
         out = df
         for i, f in enumerate(self.features):
+            values = self.small_features.get(f)
+            if values is not None:
+                entries = []
+                for v, lls in sorted(values.items()):
+                    entries += [F.lit(v), F.array(*[F.lit(x).cast("double") for x in lls])]
+                lookup = F.try_element_at(F.create_map(*entries), F.col(f).cast("string")) \
+                    if entries else F.lit(None).cast("array<double>")
+                out = out.withColumn(f"__ll_{i}", lookup)
+                continue
             side = self.lookup.where(F.col("feature") == F.lit(f)).select(
                 F.col("value").alias(f"__v_{i}"), F.col("__ll").alias(f"__ll_{i}"))
             if self.values_per_feature.get(f, 0) <= MAX_BROADCAST_ENTRIES:
@@ -144,7 +158,13 @@ def fit_naive_bayes(prepared: DataFrame, features: Sequence[str], label: str,
     lookup = per_class_table(likelihoods, label, [c for c, _, _ in classes]).checkpoint(eager=True)
     sizes = {r["feature"]: r["n"] for r in
              lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return NaiveBayesModel(label, list(features), classes, likelihoods, lookup, sizes, floor)
+    small_names = [f for f in features if sizes.get(f, 0) <= MAX_LITERAL_VALUES]
+    small: dict[str, dict[str, list[float | None]]] = {f: {} for f in small_names}
+    if small_names:
+        for r in lookup.where(F.col("feature").isin(*small_names)).collect():
+            small[r["feature"]][r["value"]] = list(r["__ll"])
+    return NaiveBayesModel(label, list(features), classes, likelihoods, lookup, sizes, small,
+                           floor)
 
 
 def feature_posterior(prepared: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -184,14 +204,20 @@ def area_under_roc(scored: DataFrame, score: str, positive: F.Column) -> tuple[i
     """
     data = scored.select(F.col(score).cast("double").alias("__s"),
                          positive.cast("double").alias("__y"))
-    counts = data.agg(F.count_if(F.col("__y") == 1).alias("p"),
-                      F.count_if(F.col("__y") == 0).alias("n")).first()
-    p, n = int(counts["p"]), int(counts["n"])
-    if p == 0 or n == 0:
-        return p, n, None
-    ev = BinaryClassificationEvaluator(rawPredictionCol="__s", labelCol="__y",
-                                       metricName="areaUnderROC", numBins=0)
-    return p, n, float(ev.evaluate(data))
+    # The evaluator passes over its input several times: keep the two columns
+    # cached for its duration instead of re-scoring every time.
+    data = data.persist()
+    try:
+        counts = data.agg(F.count_if(F.col("__y") == 1).alias("p"),
+                          F.count_if(F.col("__y") == 0).alias("n")).first()
+        p, n = int(counts["p"]), int(counts["n"])
+        if p == 0 or n == 0:
+            return p, n, None
+        ev = BinaryClassificationEvaluator(rawPredictionCol="__s", labelCol="__y",
+                                           metricName="areaUnderROC", numBins=0)
+        return p, n, float(ev.evaluate(data))
+    finally:
+        data.unpersist()
 
 
 AUC_SCHEMA = T.StructType([T.StructField("split", T.StringType()),

@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveylens.functions.columns import one_row_join
+from surveylens.functions.columns import one_row_join, spread
 
 
 def item(column: str, value: F.Column) -> F.Column:
@@ -39,7 +39,7 @@ def frequent_itemsets(transactions: DataFrame, min_support: float) -> DataFrame:
     Returns ``items`` (sorted), ``size``, ``rows`` and ``support``.
     """
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
-    sets = fp.fit(transactions.select("items")).freqItemsets
+    sets = fp.fit(spread(transactions.select("items"))).freqItemsets
     n = transactions.agg(F.count(F.lit(1)).alias("__n"))
     return one_row_join(sets, n).select(
         F.array_sort("items").alias("items"), F.size("items").alias("size"),
