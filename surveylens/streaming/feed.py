@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from surveylens.functions.timeparts import utc_date, utc_hour_start, utc_week_start
 from surveylens.sources.survey import FEED_SCHEMA, feed_stream
 
 RECORD_KEY = ["response_id", "submitted_at"]
@@ -149,13 +150,13 @@ def score_unanswered(spark: SparkSession, source: str, output: str, checkpoint:
 
 def hourly_counts(current: DataFrame, label: str) -> DataFrame:
     """Current versions per hour of submission and label value (NULL a group)."""
-    return current.groupBy(F.date_trunc("hour", VERSION).alias("window_start"), label).agg(
+    return current.groupBy(utc_hour_start(F.col(VERSION)).alias("window_start"), label).agg(
         F.count(F.lit(1)).alias("responses"))
 
 
 def daily_rating_means(current: DataFrame, ratings: Sequence[str]) -> DataFrame:
     """Mean of each rating per UTC day, over given answers 1 to 5 only."""
-    long = current.select(F.to_date(VERSION).alias("day"), *ratings).unpivot(
+    long = current.select(utc_date(F.col(VERSION)).alias("day"), *ratings).unpivot(
         ["day"], list(ratings), "rating", "__v")
     rated = long.where(F.col("__v").between(1, 5))
     return rated.groupBy("day", "rating").agg(F.count(F.lit(1)).alias("answers"),
@@ -172,14 +173,14 @@ def group_rates(current: DataFrame, group: str, label: str, positive: str) -> Da
                         F.when(F.col("answered") > 0, F.col("satisfied") / F.col("answered")))
 
 
-def weekly_share_drift(current: DataFrame, reference: DataFrame, label: str,
+def weekly_share_drift(current: DataFrame, baseline: DataFrame, label: str,
                        positive: str) -> DataFrame:
-    """Weekly positive share of answered current versions against a reference share."""
+    """Weekly positive share of answered current versions against a baseline share."""
     answered = current.where(F.col(label).isNotNull())
-    weeks = answered.groupBy(F.to_date(F.date_trunc("week", VERSION)).alias("week_start")).agg(
+    weeks = answered.groupBy(utc_week_start(F.col(VERSION)).alias("week_start")).agg(
         F.count(F.lit(1)).alias("answered"),
         F.avg((F.col(label) == F.lit(positive)).cast("double")).alias("feed_share"))
-    ref = reference.agg(F.avg(F.coalesce((F.col(label) == F.lit(positive)).cast("double"),
+    ref = baseline.agg(F.avg(F.coalesce((F.col(label) == F.lit(positive)).cast("double"),
                                          F.lit(0.0))).alias("train_share"))
     out = weeks.crossJoin(F.broadcast(ref))
     return out.withColumn("difference", F.col("feed_share") - F.col("train_share"))
