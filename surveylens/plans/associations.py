@@ -269,3 +269,89 @@ SELECT '{d}' AS column_name, CAST({d} AS VARCHAR) AS level, satisfaction, '{m}'
   quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
 FROM (SELECT {d}, satisfaction, {_clean(m)} AS v FROM survey_train) GROUP BY ALL"""
     for d in DISCRETE for m in NUMERICAL])
+
+
+def _chi_square_sql() -> str:
+    """DuckDB: chi-square statistics per pair, p-values from the gamma series.
+
+    P(a, z) = sum over n of exp((a + n) ln z - z - lgamma(a + n + 1)); the
+    upper tail is 1 - P.  Far beyond the mean (z > a + 50 sqrt(a) + 1000)
+    the tail is below 1e-300 and is written as 0.
+    """
+    parts = []
+    for a, b in _schema_pairs(TEXT_AND_LABEL, diagonal=True):
+        parts.append(f"""
+SELECT '{a}' AS col_a, '{b}' AS col_b, la.v AS x, lb.v AS y, coalesce(n.rows, 0) AS o
+FROM (SELECT DISTINCT {a} AS v FROM survey_train WHERE {a} IS NOT NULL AND {b} IS NOT NULL) la
+CROSS JOIN (SELECT DISTINCT {b} AS v FROM survey_train WHERE {a} IS NOT NULL AND {b} IS NOT NULL) lb
+LEFT JOIN (SELECT {a} AS x, {b} AS y, count(*) AS rows FROM survey_train GROUP BY ALL) n
+  ON n.x = la.v AND n.y = lb.v""")
+    return f"""
+WITH cells AS ({_union(parts)}),
+m AS (SELECT *, sum(o) OVER (PARTITION BY col_a, col_b, x) AS rt,
+             sum(o) OVER (PARTITION BY col_a, col_b, y) AS ct,
+             sum(o) OVER (PARTITION BY col_a, col_b) AS n FROM cells),
+d AS (SELECT col_a, col_b, (count(DISTINCT x) - 1) * (count(DISTINCT y) - 1) AS dof FROM cells
+      GROUP BY ALL),
+s AS (SELECT m.col_a, m.col_b, any_value(d.dof) AS dof,
+        CASE WHEN any_value(d.dof) = 0 THEN 0.0 ELSE sum(CASE WHEN rt * ct / n > 0 THEN
+          pow(CASE WHEN d.dof = 1 THEN greatest(abs(o - rt * ct / n) - 0.5, 0.0)
+                   ELSE abs(o - rt * ct / n) END, 2) / (rt * ct / n) ELSE 0.0 END) END AS chi2
+      FROM m JOIN d USING (col_a, col_b) GROUP BY m.col_a, m.col_b),
+p AS (SELECT col_a, col_b, chi2, dof,
+        CASE WHEN dof <= 0 OR chi2 <= 0 THEN 1.0
+             WHEN chi2 / 2 > dof / 2.0 + 50 * sqrt(dof / 2.0) + 1000 THEN 0.0
+             ELSE greatest(0.0, 1.0 - (SELECT sum(exp((dof / 2.0 + k) * ln(chi2 / 2) - chi2 / 2
+                                                    - lgamma(dof / 2.0 + k + 1)))
+                                   FROM range(0, CAST(chi2 / 2 + 60 * sqrt(chi2 / 2 + 1) + 200 AS BIGINT)) t(k)))
+        END AS p_value
+      FROM s),
+u AS (SELECT col_a, col_b, chi2, CAST(dof AS INTEGER) AS dof, p_value, p_value < 0.05 AS dependent FROM p)
+SELECT * FROM u UNION ALL
+SELECT col_b, col_a, chi2, dof, p_value, dependent FROM u WHERE col_a <> col_b"""
+
+
+CHI_SQUARE_MATRIX_SQL = _chi_square_sql()
+
+
+def _label_driver_sql() -> str:
+    from surveylens.sources.survey import SPLIT_SCHEMA
+    parts = []
+    for f in SPLIT_SCHEMA.fields:
+        c, t = f.name, f.dataType.simpleString()
+        if c in ("row_index", "id", LABEL):
+            continue
+        x = _clean(c) if t == "double" else c
+        y = "CASE WHEN satisfaction = 'satisfied' THEN 1.0 ELSE 0.0 END"
+        distinct_all = f"(count(DISTINCT {x}) + max(CASE WHEN {x} IS NULL THEN 1 ELSE 0 END))"
+        scale = ("'nominal'" if t == "string" else
+                 f"(SELECT CASE WHEN {distinct_all} <= 6 THEN 'ordinal' ELSE 'numerical' END "
+                 f"FROM survey_train)" if t == "int" else "'numerical'")
+        eta_label = (f"(SELECT CASE WHEN sum((v - m) * (v - m)) > 0 THEN sqrt(sum((gm - m) * (gm - m)) "
+                     f"/ sum((v - m) * (v - m))) END FROM (SELECT v, avg(v) OVER (PARTITION BY g) AS gm, "
+                     f"avg(v) OVER () AS m FROM (SELECT {x} AS g, {y} AS v FROM survey_train) "
+                     f"WHERE g IS NOT NULL))")
+        eta_feature = ("NULL" if t == "string" else
+                       f"(SELECT CASE WHEN sum((v - m) * (v - m)) > 0 THEN sqrt(sum((gm - m) * (gm - m)) "
+                       f"/ sum((v - m) * (v - m))) END FROM (SELECT v, avg(v) OVER (PARTITION BY g) AS gm, "
+                       f"avg(v) OVER () AS m FROM (SELECT satisfaction AS g, {x} AS v FROM survey_train) "
+                       f"WHERE v IS NOT NULL))")
+        parts.append(f"SELECT '{c}' AS feature, sc AS scale, CASE WHEN sc = 'numerical' THEN 'eta_feature' "
+                     f"ELSE 'eta_label' END AS measure, CASE WHEN sc = 'numerical' THEN {eta_feature} "
+                     f"ELSE {eta_label} END AS value FROM (SELECT {scale} AS sc)")
+    return (f"SELECT *, CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, feature) AS INTEGER) "
+            f"AS rank FROM ({_union(parts)})")
+
+
+LABEL_DRIVER_RANKING_SQL = _label_driver_sql()
+
+
+SURVEY_ASSOCIATION_REPORT_SQL = f"""
+WITH chi AS (SELECT * FROM ({CHI_SQUARE_MATRIX_SQL})),
+eta AS ({CORRELATION_RATIO_MATRIX_SQL}),
+pr AS ({PEARSON_MATRIX_SQL}),
+sp AS ({SPEARMAN_MATRIX_SQL})
+SELECT 'chi_square_p' AS measure, col_a, col_b, p_value AS value FROM chi
+UNION ALL SELECT 'correlation_ratio', col_a, col_b, eta FROM eta
+UNION ALL SELECT 'pearson', col_a, col_b, r FROM pr
+UNION ALL SELECT 'spearman', col_a, col_b, rho FROM sp"""

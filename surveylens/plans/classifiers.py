@@ -166,3 +166,85 @@ def compare_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
                                      fold_key="row_index")
         parts.append(res.select(F.lit(name).alias("preprocessing"), "*"))
     return parts[0].unionByName(parts[1])
+
+
+# ------------------------------------------------------------------ SQL statements of results
+
+def _nb_sql_prefix(with_both: bool = False) -> str:
+    """DuckDB CTEs: prepared training and validation rows, long forms, priors, likelihoods."""
+    from surveylens.plans.preparation import _bucket_expr, _complete
+    src = _complete("survey_train")
+
+    def prepared(table: str) -> str:
+        cols = []
+        for c in FEATURES:
+            if c in NUMERICAL:
+                cols.append(f"CAST({_bucket_expr(c, 'CAST(x.' + c + ' AS DOUBLE)', src)} AS VARCHAR) AS {c}")
+            else:
+                cols.append(f"CAST(x.{c} AS VARCHAR) AS {c}")
+        return (f"SELECT row_number() OVER () AS rid, x.row_index, x.id, x.satisfaction, "
+                f"{', '.join(cols)} FROM {table} x")
+
+    feats = ", ".join(FEATURES)
+    both = ("\nboth_rows AS (SELECT rid, 'train' AS split, * EXCLUDE (rid) FROM tr UNION ALL "
+            "SELECT rid + 100000000000, 'val' AS split, * EXCLUDE (rid) FROM va),")
+    return f"""
+tr AS ({prepared(src)}),
+va AS ({prepared(_complete('survey_val'))}),{both if with_both else ""}
+trl AS (UNPIVOT (SELECT rid, satisfaction, {feats} FROM tr) ON {feats} INTO NAME feature VALUE value),
+pri AS (SELECT satisfaction AS cls, count(*) AS n, ln(count(*) / sum(count(*)) OVER ()) AS log_prior
+        FROM tr GROUP BY satisfaction),
+lik AS (SELECT l.satisfaction AS cls, feature, value, count(*) AS rows,
+               ln(count(*) / any_value(p.n)) AS ll
+        FROM trl l JOIN pri p ON p.cls = l.satisfaction GROUP BY l.satisfaction, feature, value)"""
+
+
+def _nb_scores_sql(rows: str) -> str:
+    feats = ", ".join(FEATURES)
+    return f"""
+vl AS (UNPIVOT (SELECT rid, {feats} FROM {rows}) ON {feats} INTO NAME feature VALUE value),
+sc AS (SELECT vl.rid, p.cls, any_value(p.log_prior) + sum(coalesce(l.ll, ln(1e-6))) AS score
+       FROM vl CROSS JOIN pri p
+       LEFT JOIN lik l ON l.cls = p.cls AND l.feature = vl.feature AND l.value = vl.value
+       GROUP BY vl.rid, p.cls),
+pred AS (SELECT r.rid, r.row_index, r.id, r.satisfaction,
+                s1.score AS score_satisfied, s0.score AS score_dissatisfied,
+                CASE WHEN s1.score > s0.score THEN 'satisfied'
+                     WHEN s1.score < s0.score THEN 'neutral or dissatisfied'
+                     WHEN p1.n > p0.n THEN 'satisfied' ELSE 'neutral or dissatisfied' END AS prediction
+         FROM {rows} r
+         JOIN sc s1 ON s1.rid = r.rid AND s1.cls = 'satisfied'
+         JOIN sc s0 ON s0.rid = r.rid AND s0.cls = 'neutral or dissatisfied'
+         JOIN pri p1 ON p1.cls = 'satisfied' JOIN pri p0 ON p0.cls = 'neutral or dissatisfied')"""
+
+
+NB_PRIORS_SQL = f"WITH {_nb_sql_prefix()}\nSELECT cls AS satisfaction, n AS rows, log_prior FROM pri"
+
+NB_LIKELIHOODS_SQL = (f"WITH {_nb_sql_prefix()}\nSELECT cls AS satisfaction, feature, value, rows, "
+                      f"ll AS log_likelihood FROM lik")
+
+NB_FEATURE_POSTERIOR_SQL = f"""WITH {_nb_sql_prefix()}
+SELECT v.feature, v.value, p.cls AS satisfaction,
+  coalesce(l.rows, 0) / sum(coalesce(l.rows, 0)) OVER (PARTITION BY v.feature, v.value) AS posterior
+FROM (SELECT DISTINCT feature, value FROM lik) v CROSS JOIN pri p
+LEFT JOIN lik l ON l.cls = p.cls AND l.feature = v.feature AND l.value = v.value"""
+
+NB_PREDICT_SQL = f"""WITH {_nb_sql_prefix()}, {_nb_scores_sql('va')}
+SELECT row_index, id, satisfaction, score_satisfied, score_dissatisfied, prediction FROM pred"""
+
+NAIVE_BAYES_JOB_SQL = f"""WITH {_nb_sql_prefix(with_both=True)}, {_nb_scores_sql('both_rows')}
+SELECT b.split, count(*) AS rows, count(*) FILTER (WHERE p.prediction = p.satisfaction) AS correct,
+       count(*) FILTER (WHERE p.prediction = p.satisfaction) / count(*) AS accuracy
+FROM pred p JOIN both_rows b USING (rid) GROUP BY b.split"""
+
+ROC_AUC_SQL = f"""WITH {_nb_sql_prefix(with_both=True)}, {_nb_scores_sql('both_rows')},
+m AS (SELECT b.split, p.score_satisfied - p.score_dissatisfied AS s,
+             p.satisfaction = 'satisfied' AS pos
+      FROM pred p JOIN both_rows b USING (rid)),
+r AS (SELECT split, pos, rank() OVER (PARTITION BY split ORDER BY s)
+             + (count(*) OVER (PARTITION BY split, s) - 1) / 2.0 AS rk FROM m)
+SELECT split, count(*) FILTER (WHERE pos) AS positives, count(*) FILTER (WHERE NOT pos) AS negatives,
+  CASE WHEN count(*) FILTER (WHERE pos) > 0 AND count(*) FILTER (WHERE NOT pos) > 0 THEN
+    (sum(rk) FILTER (WHERE pos) - count(*) FILTER (WHERE pos) * (count(*) FILTER (WHERE pos) + 1) / 2.0)
+    / (count(*) FILTER (WHERE pos) * count(*) FILTER (WHERE NOT pos)) END AS auc
+FROM r GROUP BY split"""

@@ -290,3 +290,30 @@ LEFT JOIN (SELECT CAST({c} AS VARCHAR) AS level, satisfaction, count(*) AS rows
   ON n.level IS NOT DISTINCT FROM l.level AND n.satisfaction IS NOT DISTINCT FROM k.satisfaction"""
     for c in DISCRETE])
 
+
+
+def _profile_sql() -> str:
+    parts = []
+    for f in SPLIT_SCHEMA.fields:
+        c, t = f.name, f.dataType.simpleString()
+        if c in KEYS or c == LABEL:
+            continue
+        x = _clean(c) if t == "double" else c
+        distinct_all = f"(count(DISTINCT {x}) + max(CASE WHEN {x} IS NULL THEN 1 ELSE 0 END))"
+        if t == "string":
+            scale, stats = "'nominal'", "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
+        else:
+            scale = (f"CASE WHEN {distinct_all} <= 6 THEN 'ordinal' ELSE 'numerical' END"
+                     if t == "int" else "'numerical'")
+            stats = (f"CAST(min({x}) AS DOUBLE), CAST(max({x}) AS DOUBLE), avg({x}), "
+                     f"quantile_cont({x}, 0.5)")
+        mode = (f"(SELECT CAST(v AS VARCHAR) FROM (SELECT {x} AS v FROM survey_train) "
+                f"WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1)")
+        parts.append(f"SELECT '{c}' AS column_name, {scale} AS scale, count({x}) AS non_null, "
+                     f"count(*) - count({x}) AS missing, count(DISTINCT {x}) AS distinct_values, "
+                     f"{stats}, {mode} AS mode FROM survey_train")
+    cols = "column_name, scale, non_null, missing, distinct_values, min, max, mean, median, mode"
+    return (f"SELECT * FROM ({_union(parts)}) AS t({cols})")
+
+
+SURVEY_PROFILE_REPORT_SQL = _profile_sql()

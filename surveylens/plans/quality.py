@@ -109,3 +109,62 @@ WHERE v < lo OR v > hi GROUP BY ALL"""])
 
 
 
+
+
+def _catalog_value(field: str, attribute: str) -> str:
+    return f"(SELECT {attribute} FROM field_catalog WHERE field_name = '{field}')"
+
+
+def _breaks_sql(f) -> tuple[str, str]:
+    """DuckDB conditions: the value is out of the declared range / not a declared level."""
+    t = f.dataType.simpleString()
+    x = (f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END" if t == "double" else f.name)
+    lo, hi = _catalog_value(f.name, "declared_min"), _catalog_value(f.name, "declared_max")
+    allowed = _catalog_value(f.name, "allowed_values")
+    if t == "string":
+        rng = "FALSE"
+    else:
+        rng = f"coalesce({x} < {lo}, FALSE) OR coalesce({x} > {hi}, FALSE)"
+    lvl = (f"coalesce({x} IS NOT NULL AND {allowed} IS NOT NULL AND "
+           f"NOT list_contains({allowed}, CAST({x} AS VARCHAR)), FALSE)")
+    return rng, lvl
+
+
+def _conformance_sql() -> str:
+    parts = []
+    for split in ("train", "val"):
+        for f in SPLIT_SCHEMA.fields:
+            if f.name in ("row_index", "id"):
+                continue
+            t = f.dataType.simpleString()
+            x = (f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END" if t == "double"
+                 else f.name)
+            rng, lvl = _breaks_sql(f)
+            parts.append(
+                f"SELECT '{f.name}' AS field_name, '{split}' AS split, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {x} IS NULL) AS nulls, "
+                f"count(*) FILTER (WHERE {rng}) AS out_of_range, "
+                f"count(*) FILTER (WHERE {lvl}) AS unknown_level, "
+                f"count(DISTINCT {x}) AS distinct_values FROM survey_{split} "
+                f"WHERE (SELECT role FROM field_catalog WHERE field_name = '{f.name}') "
+                f"IN ('feature', 'label') OR false")
+    return "\nUNION ALL\n".join(parts)
+
+
+FIELD_CONFORMANCE_REPORT_SQL = _conformance_sql()
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for split in ("train", "val"):
+        names = []
+        for f in SPLIT_SCHEMA.fields:
+            rng, lvl = _breaks_sql(f)
+            names.append(f"CASE WHEN ({rng}) OR ({lvl}) THEN '{f.name}' END")
+        parts.append(f"SELECT '{split}' AS split, row_index, id, "
+                     f"list_sort(list_filter([{', '.join(names)}], lambda v: v IS NOT NULL)) AS reasons "
+                     f"FROM survey_{split}")
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE len(reasons) > 0"
+
+
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()

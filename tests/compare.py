@@ -36,13 +36,13 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, bool):
         return int(v)
     return v

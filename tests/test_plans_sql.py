@@ -9,9 +9,17 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from surveylens.plans import associations, feed, preparation, profiling, quality, rules
-
-MODULES = [profiling, associations, preparation, quality, rules, feed]
+from surveylens.plans import (
+    associations,
+    classifiers,
+    feed,
+    preparation,
+    profiling,
+    quality,
+    rules,
+)
+
+MODULES = [profiling, associations, preparation, classifiers, quality, rules, feed]
 
 
 def _jobs():
