@@ -355,3 +355,25 @@ SELECT 'chi_square_p' AS measure, col_a, col_b, p_value AS value FROM chi
 UNION ALL SELECT 'correlation_ratio', col_a, col_b, eta FROM eta
 UNION ALL SELECT 'pearson', col_a, col_b, r FROM pr
 UNION ALL SELECT 'spearman', col_a, col_b, rho FROM sp"""
+
+
+KENDALL_MATRIX_SQL = f"""
+WITH cells AS ({_union([f"SELECT '{a}' AS col_a, '{b}' AS col_b, {a} AS x, {b} AS y, count(*) AS n "
+                        f"FROM survey_train WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL"
+                        for a, b in _schema_pairs(RATINGS, diagonal=True)])}),
+s AS (SELECT c1.col_a, c1.col_b, sum(CAST(c1.n AS DOUBLE) * c2.n * sign(c2.y - c1.y)) AS s
+      FROM cells c1 JOIN cells c2 ON c1.col_a = c2.col_a AND c1.col_b = c2.col_b AND c1.x < c2.x
+      GROUP BY ALL),
+tot AS (SELECT col_a, col_b, CAST(sum(n) AS DOUBLE) AS n FROM cells GROUP BY ALL),
+ta AS (SELECT col_a, col_b, sum(t * (t - 1) / 2) AS n1
+       FROM (SELECT col_a, col_b, x, CAST(sum(n) AS DOUBLE) AS t FROM cells GROUP BY ALL) GROUP BY ALL),
+tb AS (SELECT col_a, col_b, sum(t * (t - 1) / 2) AS n2
+       FROM (SELECT col_a, col_b, y, CAST(sum(n) AS DOUBLE) AS t FROM cells GROUP BY ALL) GROUP BY ALL),
+u AS (SELECT tot.col_a, tot.col_b,
+        CASE WHEN (tot.n * (tot.n - 1) / 2 - n1) * (tot.n * (tot.n - 1) / 2 - n2) > 0
+             THEN greatest(-1.0, least(1.0, coalesce(s.s, 0.0) / sqrt((tot.n * (tot.n - 1) / 2 - n1)
+                                                            * (tot.n * (tot.n - 1) / 2 - n2)))) END AS tau_b,
+        CAST(tot.n AS BIGINT) AS rows
+      FROM tot JOIN ta USING (col_a, col_b) JOIN tb USING (col_a, col_b)
+      LEFT JOIN s USING (col_a, col_b))
+SELECT * FROM u UNION ALL SELECT col_b, col_a, tau_b, rows FROM u WHERE col_a <> col_b"""

@@ -110,3 +110,55 @@ SELECT row_index, id, list_sort(list_distinct(list_filter([
 ], lambda x: x IS NOT NULL))) AS items
 FROM survey_train, e
 """
+
+
+_ITEMSETS_CTE = f"""
+tx AS ({TO_TRANSACTIONS_SQL}),
+nt AS (SELECT count(*) AS n FROM tx),
+single AS (SELECT it, count(*) AS c FROM (SELECT unnest(items) AS it FROM tx) GROUP BY it),
+freq1 AS (SELECT list(it ORDER BY it) AS f FROM single, nt WHERE c >= {MIN_SUPPORT} * nt.n),
+ftx AS (SELECT list_sort(list_intersect(items, freq1.f)) AS items FROM tx, freq1),
+subsets AS (SELECT list_filter(items, lambda x, i: (m >> (i - 1)) % 2 = 1) AS s
+            FROM ftx, range(1, CAST(pow(2, len(items)) AS BIGINT)) r(m)),
+fis AS (SELECT s AS items, len(s) AS size, count(*) AS rows, count(*) / any_value(nt.n) AS support
+        FROM subsets, nt GROUP BY s HAVING count(*) >= {MIN_SUPPORT} * any_value(nt.n))"""
+
+FREQUENT_ITEMSETS_SQL = f"WITH {_ITEMSETS_CTE}\nSELECT * FROM fis"
+
+_RULES_CTE = f"""{_ITEMSETS_CTE},
+splits AS (SELECT items, rows, support,
+             list_filter(items, lambda x, i: (m >> (i - 1)) % 2 = 1) AS a,
+             list_filter(items, lambda x, i: (m >> (i - 1)) % 2 = 0) AS c
+           FROM fis, range(1, CAST(pow(2, size) AS BIGINT) - 1) r(m) WHERE size >= 2),
+rl AS (SELECT sp.a AS antecedents, sp.c AS consequents, fa.support AS antecedent_support,
+              fc.support AS consequent_support, sp.support,
+              sp.support / fa.support AS confidence,
+              sp.support / fa.support / fc.support AS lift,
+              sp.support - fa.support * fc.support AS leverage,
+              CASE WHEN sp.support / fa.support >= 1 THEN 'Infinity'::DOUBLE
+                   ELSE (1 - fc.support) / (1 - sp.support / fa.support) END AS conviction,
+              CASE WHEN greatest(sp.support * (1 - fa.support), fa.support * (fc.support - sp.support)) = 0
+                   THEN 0.0 ELSE (sp.support - fa.support * fc.support)
+                        / greatest(sp.support * (1 - fa.support), fa.support * (fc.support - sp.support))
+              END AS zhangs_metric
+       FROM splits sp JOIN fis fa ON fa.items = sp.a JOIN fis fc ON fc.items = sp.c, nt
+       WHERE CAST(sp.rows AS HUGEINT) * nt.n >= CAST(fa.rows AS HUGEINT) * fc.rows),
+tr AS (SELECT * FROM rl WHERE len(list_filter(consequents,
+                                              lambda x: split_part(x, '=', 1) = 'satisfaction')) > 0)"""
+
+ASSOCIATION_RULES_SQL = f"WITH {_RULES_CTE}\nSELECT * FROM rl"
+
+TARGET_RULES_SQL = f"""WITH {_RULES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY confidence DESC, lift DESC, array_to_string(antecedents, ', '),
+                               array_to_string(consequents, ', ')) AS INTEGER) AS rank, *
+FROM tr"""
+
+SATISFACTION_RULES_JOB_SQL = f"""WITH {_RULES_CTE},
+shown AS (SELECT array_to_string(list_sort(list_transform(antecedents, lambda x:
+                   split_part(x, '=', 1) || ' = ' || substr(x, strpos(x, '=') + 1))), ', ') AS antecedents,
+                 array_to_string(list_sort(list_transform(consequents, lambda x:
+                   split_part(x, '=', 1) || ' = ' || substr(x, strpos(x, '=') + 1))), ', ') AS consequents,
+                 support, confidence, lift FROM tr)
+SELECT CAST(row_number() OVER (ORDER BY confidence DESC, lift DESC, antecedents, consequents) AS INTEGER)
+         AS rank, antecedents, consequents, support, confidence, lift
+FROM shown"""
