@@ -44,6 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create an (empty) folder; Spark's readers skip names starting with '_'."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def latest_versions(df: DataFrame, key: str = RESPONSE_KEY, version: str = VERSION) -> DataFrame:
     """One row per key: its row with the greatest version.
 
@@ -89,6 +96,10 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, buckets: in
     """
     incoming = latest_versions(batch).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(RESPONSE_KEY)), F.lit(buckets)).cast("int"))
+    marker = f"{table}/_partitions_{buckets}"
+    if path_exists(spark, table) and not path_exists(spark, marker):
+        raise ValueError(f"{table} was written with another partition count than {buckets}; "
+                         "a response would land in two partitions")
     if path_exists(spark, table):
         touched = incoming.select(BUCKET).distinct()
         stored = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
@@ -99,6 +110,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, buckets: in
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
+    make_dir(spark, marker)
 
 
 def keep_current(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -110,3 +110,14 @@ def test_scores_survive_restart(spark, odd_dir, arriving):
     got = spark.read.parquet(out).select("response_id", "submitted_at")
     assert_same(got, duck(odd_dir, "SELECT DISTINCT response_id, submitted_at FROM survey_feed "
                                    "WHERE satisfaction IS NULL"))
+
+
+def test_partition_count_cannot_change(spark, arriving):
+    scratch, parts, names = arriving
+    landing = os.path.join(scratch, "landing_guard")
+    _land(parts, names[:1], landing)
+    table = os.path.join(scratch, "guard")
+    feed.keep_current(spark, landing, table, os.path.join(scratch, "guard_ck"), buckets=4)
+    _land(parts, names[1:2], landing)
+    with pytest.raises(Exception):
+        feed.keep_current(spark, landing, table, os.path.join(scratch, "guard_ck2"), buckets=8)
