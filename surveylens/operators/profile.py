@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylens.functions.columns import (
-    FLOATING,
     INTEGRAL,
     discrete_long,
     is_missing,

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from surveylens.functions.columns import FLOATING, discrete_long, nan_to_null, one_row_join
 
@@ -171,5 +170,3 @@ def level_shift(df: DataFrame, columns: Sequence[str], split: str, first: str,
     return out.withColumn("total_variation",
                           0.5 * F.sum("abs_diff").over(Window.partitionBy("column_name")))
 
-
-EMPTY_REASONS = T.ArrayType(T.StringType())
