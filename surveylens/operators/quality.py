@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import FLOATING, discrete_long, nan_to_null, one_row_join
+from surveylens.sources import storage
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def quarantine(df: DataFrame, rules: Sequence[FieldRule], output: str) -> tuple[
     """
     flagged = with_reasons(df, rules).withColumn(
         "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean")))
-    flagged.write.mode("overwrite").partitionBy("status").parquet(output)
+    storage.replace(flagged, flagged.write.partitionBy("status"), output)
     return f"{output}/status=quarantined", f"{output}/status=clean"
 
 

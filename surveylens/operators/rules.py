@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import one_row_join, spread
+from surveylens.sources import storage
 
 
 def item(column: str, value: F.Column) -> F.Column:
@@ -117,5 +118,5 @@ def rank_rules(rules: DataFrame, antecedents: F.Column, consequents: F.Column) -
 
 def write_rules(rules: DataFrame, path: str) -> None:
     """Write rules as one tab-separated file with a header, replacing earlier output."""
-    (rules.coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", True)
-     .csv(path))
+    one = rules.coalesce(1)
+    storage.replace(one, one.write.option("sep", "\t").option("header", True), path, fmt="csv")

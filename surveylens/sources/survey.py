@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveylens.sources import storage
+
 # Column groups of the survey, in schema order.
 KEYS = ["row_index", "id"]
 TEXT = ["gender", "customer_type", "type_of_travel", "cabin_class"]
@@ -119,7 +121,7 @@ def ingest_splits(spark: SparkSession, paths: dict[str, str], output: str) -> Da
     fixes = {f.name: F.when(F.isnan(f.name), F.lit(None)).otherwise(F.col(f.name))
              for f in SPLIT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
     df = df.withColumns(fixes)
-    df.write.mode("overwrite").partitionBy("split").parquet(output)
+    storage.replace(df, df.write.partitionBy("split"), output)
     written = spark.read.parquet(output)
     return written.select(*SPLIT_SCHEMA.fieldNames(), "split")
 

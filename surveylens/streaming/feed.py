@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveylens.functions.timeparts import utc_date, utc_hour_start, utc_week_start
+from surveylens.sources import storage
 from surveylens.sources.survey import FEED_SCHEMA, feed_stream
 
 RECORD_KEY = ["response_id", "submitted_at"]
@@ -37,20 +38,6 @@ VERSION = "submitted_at"
 BUCKET = "key_bucket"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def make_dir(spark: SparkSession, path: str) -> None:
-    """Create an (empty) folder; Spark's readers skip names starting with '_'."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
-
 def latest_versions(df: DataFrame, key: str = RESPONSE_KEY, version: str = VERSION) -> DataFrame:
     """One row per key: its row with the greatest version.
 
@@ -96,11 +83,12 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, buckets: in
     """
     incoming = latest_versions(batch).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(RESPONSE_KEY)), F.lit(buckets)).cast("int"))
+    storage.claim(spark, table)
     marker = f"{table}/_partitions_{buckets}"
-    if path_exists(spark, table) and not path_exists(spark, marker):
+    if storage.exists(spark, table) and not storage.exists(spark, marker):
         raise ValueError(f"{table} was written with another partition count than {buckets}; "
                          "a response would land in two partitions")
-    if path_exists(spark, table):
+    if storage.exists(spark, table):
         touched = incoming.select(BUCKET).distinct()
         stored = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
         merged = latest_versions(stored.unionByName(incoming))
@@ -110,7 +98,8 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, buckets: in
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
-    make_dir(spark, marker)
+    storage.mark(spark, table)
+    storage.make_dir(spark, marker)
 
 
 def keep_current(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -148,7 +137,8 @@ def score_unanswered(spark: SparkSession, source: str, output: str, checkpoint:
     pending = stream.where(F.col(label).isNull()).dropDuplicates(RECORD_KEY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        score(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        scored = score(batch)
+        storage.replace(scored, scored.write, f"{output}/batch={batch_id}")
 
     writer = pending.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
