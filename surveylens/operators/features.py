@@ -219,18 +219,26 @@ def fit_preparation(stages: list, train: DataFrame):
 
 # --------------------------------------------------------------------------- simple encoders
 
+# Largest level table (distinct levels of one column) joined by broadcast.
+MAX_BROADCAST_LEVELS = 1_000_000
+
+
 def frequency_encode(train: DataFrame, target: DataFrame, columns: Sequence[str],
                      suffix: str = "_freq") -> DataFrame:
     """Replace each level by its share of training rows (NULL is a level; unseen gives 0).
 
-    The level tables are one row per level and join by key; Spark picks a
-    broadcast when they are small and a shuffle join otherwise.
+    Each column's level table is counted first: up to MAX_BROADCAST_LEVELS
+    levels it is broadcast, so a level holding most rows cannot skew a
+    shuffle; beyond that it is joined with a shuffle.
     """
     out = target
     n = train.agg(F.count(F.lit(1)).alias("__n"))
+    sizes = train.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
     for c in columns:
         shares = one_row_join(train.groupBy(c).agg(F.count(F.lit(1)).alias("__k")), n).select(
             F.col(c).alias(f"__lvl_{c}"), (F.col("__k") / F.col("__n")).alias(c + suffix))
+        if sizes[c] + 1 <= MAX_BROADCAST_LEVELS:
+            shares = F.broadcast(shares)
         out = out.join(shares, out[c].eqNullSafe(shares[f"__lvl_{c}"]), "left") \
             .drop(f"__lvl_{c}").withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(0.0)))
     return out
