@@ -97,17 +97,26 @@ def with_reasons(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     return df.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(names))))
 
 
-def quarantine(df: DataFrame, rules: Sequence[FieldRule], output: str) -> tuple[str, str]:
-    """Write rows breaking the catalog (with reasons) and the other rows, in one pass.
-
-    One table partitioned by ``status`` ('quarantined' or 'clean') is
-    written with overwrite, so a rerun replaces it.  Returns the paths of
-    both partitions.
+def quarantine(df: DataFrame, rules: Sequence[FieldRule], output: str,
+               keys: Sequence[str] = ("split", "row_index", "id")) -> tuple[str, str]:
+    """Write rows breaking the catalog with their reasons, and the other rows unchanged.
+
+    ``output/quarantined`` holds ``keys`` and ``reasons`` of each breaking
+    row; ``output/clean`` holds every other row with its original columns.
+    The flagged rows are kept cached for the two writes, so the input is
+    checked once.  Both tables are replaced on a rerun.
     """
-    flagged = with_reasons(df, rules).withColumn(
-        "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean")))
-    storage.replace(flagged, flagged.write.partitionBy("status"), output)
-    return f"{output}/status=quarantined", f"{output}/status=clean"
+    flagged = with_reasons(df, rules).persist()
+    try:
+        bad = flagged.where(F.size("reasons") > 0).select(*keys, "reasons")
+        good = flagged.where(F.size("reasons") == 0).select(*df.columns)
+        storage.claim(df.sparkSession, output)
+        storage.replace(bad, bad.write, f"{output}/quarantined")
+        storage.replace(good, good.write, f"{output}/clean")
+        storage.mark(df.sparkSession, output)
+    finally:
+        flagged.unpersist()
+    return f"{output}/quarantined", f"{output}/clean"
 
 
 def unseen_values(train: DataFrame, target: DataFrame, text: Sequence[str],

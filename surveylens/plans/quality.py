@@ -55,8 +55,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     paths = _paths(folder)
     out = job_dir(spark, "quarantine", table_path(folder, "field_catalog"), *paths.values())
     bad, _ = quality.quarantine(tables.both(spark, folder), rules, out)
-    return spark.read.parquet(bad).select(
-        "split", "row_index", "id", "reasons")
+    return spark.read.parquet(bad)
 
 
 def unseen_levels_check(spark: SparkSession, folder: str) -> DataFrame:

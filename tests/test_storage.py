@@ -37,3 +37,17 @@ def test_replaces_its_own_output(spark):
     lines = [line for name in os.listdir(out) if name.endswith(".csv")
              for line in open(os.path.join(out, name))]
     assert lines[0].startswith("rank\tantecedents") and len(lines) == 2
+
+
+def test_quarantine_splits_rows_without_loss(spark, odd_dir):
+    from surveylens.operators import quality
+    from surveylens.plans import tables
+    scratch = tempfile.mkdtemp(prefix="run-")
+    both = tables.both(spark, odd_dir)
+    rules = quality.catalog_rules(tables.catalog(spark, odd_dir), columns=both.columns)
+    bad, good = quality.quarantine(both, rules, os.path.join(scratch, "q"))
+    b, g = spark.read.parquet(bad), spark.read.parquet(good)
+    assert b.columns == ["split", "row_index", "id", "reasons"]
+    assert g.columns == both.columns
+    assert b.count() + g.count() == both.count()
+    assert b.where("size(reasons) = 0").count() == 0
