@@ -149,3 +149,20 @@ def explode_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[s
 def pair_names(pairs: Sequence[tuple[str, ...]], position: int) -> Column:
     """The name at ``position`` of combination ``__p``."""
     return F.element_at(F.array(*[F.lit(p[position]) for p in pairs]), F.col("__p") + 1)
+
+
+# Largest side, in rows, that ``sized_broadcast`` lets Spark broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast only when its counted size allows.
+
+    The side (an aggregate such as per-group statistics) is checkpointed to
+    the shared folder once, counted, and hinted for broadcast up to
+    ``max_rows``; a larger side is left to a shuffle join.
+    """
+    from surveylens.session import shared_dir
+    shared_dir(small.sparkSession)
+    kept = small.checkpoint(eager=True)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -21,6 +21,7 @@ from surveylens.functions.columns import (
     is_missing,
     nan_to_null,
     numeric_long,
+    sized_broadcast,
     spread,
 )
 from surveylens.functions.stats import quantiles_from_counts, width_bin, widened_range
@@ -254,8 +255,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20,
     stats = long.groupBy(*keys).agg(F.min("value").alias("__lo0"), F.max("value").alias("__hi0"))
     lo, hi = widened_range(F.col("__lo0"), F.col("__hi0"))
     stats = stats.select(*keys, lo.alias("__lo"), hi.alias("__hi"))
-    # One stats row per column and group: a handful of rows, safe to broadcast.
-    binned = long.join(F.broadcast(stats), keys).select(
+    # One stats row per column and group, broadcast after counting.
+    stats = sized_broadcast(stats)
+    binned = long.join(stats, keys).select(
         *keys, width_bin(F.col("value"), F.col("__lo"), F.col("__hi"), bins).alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("rows"))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))

@@ -21,6 +21,7 @@ from surveylens.functions.columns import (
     numeric_long,
     one_row_join,
     pair_names,
+    sized_broadcast,
     spread,
     unordered_pairs,
 )
@@ -118,8 +119,9 @@ def box_stats_by_class(df: DataFrame, columns: Sequence[str], label: str) -> Dat
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
-    # One row per column and class: a handful of rows, safe to broadcast.
-    marked = long.join(F.broadcast(quart), keys).withColumn(
+    # One row per column and class, broadcast after counting.
+    quart = sized_broadcast(quart)
+    marked = long.join(quart, keys).withColumn(
         "__in", (F.col("value") >= low_fence) & (F.col("value") <= high_fence))
     whiskers = marked.groupBy(*keys).agg(
         F.min(F.when(F.col("__in"), F.col("value"))).alias("whisker_low"),
