@@ -170,16 +170,16 @@ def compare_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ SQL statements of results
 
-def _nb_sql_prefix(with_both: bool = False) -> str:
+def naive_bayes_sql_ctes(with_both: bool = False) -> str:
     """DuckDB CTEs: prepared training and validation rows, long forms, priors, likelihoods."""
-    from surveylens.plans.preparation import _bucket_expr, _complete
-    src = _complete("survey_train")
+    from surveylens.plans.preparation import decile_bucket_sql, complete_rows_sql
+    src = complete_rows_sql("survey_train")
 
     def prepared(table: str) -> str:
         cols = []
         for c in FEATURES:
             if c in NUMERICAL:
-                cols.append(f"CAST({_bucket_expr(c, 'CAST(x.' + c + ' AS DOUBLE)', src)} AS VARCHAR) AS {c}")
+                cols.append(f"CAST({decile_bucket_sql(c, 'CAST(x.' + c + ' AS DOUBLE)', src)} AS VARCHAR) AS {c}")
             else:
                 cols.append(f"CAST(x.{c} AS VARCHAR) AS {c}")
         return (f"SELECT row_number() OVER () AS rid, x.row_index, x.id, x.satisfaction, "
@@ -190,7 +190,7 @@ def _nb_sql_prefix(with_both: bool = False) -> str:
             "SELECT rid + 100000000000, 'val' AS split, * EXCLUDE (rid) FROM va),")
     return f"""
 tr AS ({prepared(src)}),
-va AS ({prepared(_complete('survey_val'))}),{both if with_both else ""}
+va AS ({prepared(complete_rows_sql('survey_val'))}),{both if with_both else ""}
 trl AS (UNPIVOT (SELECT rid, satisfaction, {feats} FROM tr) ON {feats} INTO NAME feature VALUE value),
 pri AS (SELECT satisfaction AS cls, count(*) AS n, ln(count(*) / sum(count(*)) OVER ()) AS log_prior
         FROM tr GROUP BY satisfaction),
@@ -199,7 +199,7 @@ lik AS (SELECT l.satisfaction AS cls, feature, value, count(*) AS rows,
         FROM trl l JOIN pri p ON p.cls = l.satisfaction GROUP BY l.satisfaction, feature, value)"""
 
 
-def _nb_scores_sql(rows: str) -> str:
+def naive_bayes_scores_sql(rows: str) -> str:
     feats = ", ".join(FEATURES)
     return f"""
 vl AS (UNPIVOT (SELECT rid, {feats} FROM {rows}) ON {feats} INTO NAME feature VALUE value),
@@ -218,26 +218,26 @@ pred AS (SELECT r.rid, r.row_index, r.id, r.satisfaction,
          JOIN pri p1 ON p1.cls = 'satisfied' JOIN pri p0 ON p0.cls = 'neutral or dissatisfied')"""
 
 
-NB_PRIORS_SQL = f"WITH {_nb_sql_prefix()}\nSELECT cls AS satisfaction, n AS rows, log_prior FROM pri"
+NB_PRIORS_SQL = f"WITH {naive_bayes_sql_ctes()}\nSELECT cls AS satisfaction, n AS rows, log_prior FROM pri"
 
-NB_LIKELIHOODS_SQL = (f"WITH {_nb_sql_prefix()}\nSELECT cls AS satisfaction, feature, value, rows, "
+NB_LIKELIHOODS_SQL = (f"WITH {naive_bayes_sql_ctes()}\nSELECT cls AS satisfaction, feature, value, rows, "
                       f"ll AS log_likelihood FROM lik")
 
-NB_FEATURE_POSTERIOR_SQL = f"""WITH {_nb_sql_prefix()}
+NB_FEATURE_POSTERIOR_SQL = f"""WITH {naive_bayes_sql_ctes()}
 SELECT v.feature, v.value, p.cls AS satisfaction,
   coalesce(l.rows, 0) / sum(coalesce(l.rows, 0)) OVER (PARTITION BY v.feature, v.value) AS posterior
 FROM (SELECT DISTINCT feature, value FROM lik) v CROSS JOIN pri p
 LEFT JOIN lik l ON l.cls = p.cls AND l.feature = v.feature AND l.value = v.value"""
 
-NB_PREDICT_SQL = f"""WITH {_nb_sql_prefix()}, {_nb_scores_sql('va')}
+NB_PREDICT_SQL = f"""WITH {naive_bayes_sql_ctes()}, {naive_bayes_scores_sql('va')}
 SELECT row_index, id, satisfaction, score_satisfied, score_dissatisfied, prediction FROM pred"""
 
-NAIVE_BAYES_JOB_SQL = f"""WITH {_nb_sql_prefix(with_both=True)}, {_nb_scores_sql('both_rows')}
+NAIVE_BAYES_JOB_SQL = f"""WITH {naive_bayes_sql_ctes(with_both=True)}, {naive_bayes_scores_sql('both_rows')}
 SELECT b.split, count(*) AS rows, count(*) FILTER (WHERE p.prediction = p.satisfaction) AS correct,
        count(*) FILTER (WHERE p.prediction = p.satisfaction) / count(*) AS accuracy
 FROM pred p JOIN both_rows b USING (rid) GROUP BY b.split"""
 
-ROC_AUC_SQL = f"""WITH {_nb_sql_prefix(with_both=True)}, {_nb_scores_sql('both_rows')},
+ROC_AUC_SQL = f"""WITH {naive_bayes_sql_ctes(with_both=True)}, {naive_bayes_scores_sql('both_rows')},
 m AS (SELECT b.split, p.score_satisfied - p.score_dissatisfied AS s,
              p.satisfaction = 'satisfied' AS pos
       FROM pred p JOIN both_rows b USING (rid)),

@@ -149,13 +149,13 @@ def feed_nb_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed_prepared_sql(where: str, table: str) -> str:
     """DuckDB: feed rows (from ``table``) with numbers bucketed by the training deciles."""
-    from surveylens.plans.preparation import _bucket_expr, _complete
-    src = _complete("survey_train")
+    from surveylens.plans.preparation import decile_bucket_sql, complete_rows_sql
+    src = complete_rows_sql("survey_train")
     cols = []
     for c in FEATURES:
         if c in ("age", "flight_distance", "departure_delay_in_minutes", "arrival_delay_in_minutes"):
             v = f"CASE WHEN isnan(CAST(x.{c} AS DOUBLE)) THEN NULL ELSE CAST(x.{c} AS DOUBLE) END"
-            cols.append(f"CAST({_bucket_expr(c, v, src)} AS VARCHAR) AS {c}")
+            cols.append(f"CAST({decile_bucket_sql(c, v, src)} AS VARCHAR) AS {c}")
         else:
             cols.append(f"CAST(x.{c} AS VARCHAR) AS {c}")
     return (f"SELECT row_number() OVER () AS rid, x.response_id, x.submitted_at, x.flight_code, "
@@ -163,11 +163,11 @@ def _feed_prepared_sql(where: str, table: str) -> str:
 
 
 def _feed_score_sql() -> str:
-    from surveylens.plans.classifiers import _nb_scores_sql, _nb_sql_prefix
+    from surveylens.plans.classifiers import naive_bayes_scores_sql, naive_bayes_sql_ctes
     rows = _feed_prepared_sql("x.satisfaction IS NULL", "(SELECT DISTINCT * FROM survey_feed)")
-    scores = _nb_scores_sql("fr").replace("r.row_index, r.id, r.satisfaction",
+    scores = naive_bayes_scores_sql("fr").replace("r.row_index, r.id, r.satisfaction",
                                           "r.response_id, r.submitted_at, r.flight_code")
-    return (f"WITH {_nb_sql_prefix()},\nfr AS ({rows}),{scores}\n"
+    return (f"WITH {naive_bayes_sql_ctes()},\nfr AS ({rows}),{scores}\n"
             f"SELECT response_id, submitted_at, flight_code, score_satisfied, score_dissatisfied, "
             f"prediction FROM pred")
 
@@ -176,12 +176,12 @@ FEED_SCORE_STREAM_SQL = _feed_score_sql()
 
 
 def _feed_refresh_sql() -> str:
-    from surveylens.plans.classifiers import _nb_sql_prefix
+    from surveylens.plans.classifiers import naive_bayes_sql_ctes
     complete = " AND ".join([f"x.{c} IS NOT NULL" for c in [*FEATURES, LABEL]]
                             + ["NOT isnan(x.arrival_delay_in_minutes)"])
     rows = _feed_prepared_sql(complete, f"(WITH {CURRENT_SQL} SELECT * EXCLUDE (rn) FROM current)")
     feats = ", ".join(FEATURES)
-    return f"""WITH {_nb_sql_prefix()},
+    return f"""WITH {naive_bayes_sql_ctes()},
 fr AS ({rows}),
 allrows AS (SELECT satisfaction, {feats} FROM tr UNION ALL SELECT satisfaction, {feats} FROM fr),
 al AS (UNPIVOT allrows ON {feats} INTO NAME feature VALUE value),

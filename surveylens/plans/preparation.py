@@ -33,7 +33,7 @@ def _clean(c: str) -> str:
     return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
 
 
-def _complete(table: str) -> str:
+def complete_rows_sql(table: str) -> str:
     """DuckDB: rows of ``table`` with no NULL and no NaN."""
     conds = [f"{f.name} IS NOT NULL" for f in SPLIT_SCHEMA.fields]
     conds.append("NOT isnan(arrival_delay_in_minutes)")
@@ -47,7 +47,7 @@ def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
     return clean.drop_missing(tables.train(spark, folder))
 
 
-DROP_MISSING_SQL = f"SELECT * FROM {_complete('survey_train')}"
+DROP_MISSING_SQL = f"SELECT * FROM {complete_rows_sql('survey_train')}"
 
 
 def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +151,7 @@ def quantile_bucketize(spark: SparkSession, folder: str) -> DataFrame:
         *KEYS, *[c + "_bucket" for c in NUMERICAL])
 
 
-def _bucket_expr(c: str, value: str, source: str) -> str:
+def decile_bucket_sql(c: str, value: str, source: str) -> str:
     """DuckDB: number of training decile edges (inner, distinct) at or below ``value``."""
     deciles = " UNION ".join(_rank_quantile(c, p / 10, source) for p in range(11))
     return (f"CASE WHEN {value} IS NULL THEN NULL ELSE (SELECT count(*) FROM ("
@@ -160,7 +160,7 @@ def _bucket_expr(c: str, value: str, source: str) -> str:
 
 
 QUANTILE_BUCKETIZE_SQL = "SELECT row_index, id, " + ", ".join(
-    f"CAST({_bucket_expr(c, _clean('v.' + c), 'survey_train')} AS INTEGER) AS {c}_bucket"
+    f"CAST({decile_bucket_sql(c, _clean('v.' + c), 'survey_train')} AS INTEGER) AS {c}_bucket"
     for c in NUMERICAL) + " FROM survey_val v"
 
 
@@ -240,8 +240,8 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ASSEMBLE_FEATURES_SQL = "SELECT row_index, id, [" + ", ".join(
-    f"CAST({_codes_sql(c, 't.' + c, _complete('survey_train'))} AS DOUBLE)" if c in TEXT
-    else f"CAST(t.{c} AS DOUBLE)" for c in FEATURES) + f"] AS features FROM {_complete('survey_train')} t"
+    f"CAST({_codes_sql(c, 't.' + c, complete_rows_sql('survey_train'))} AS DOUBLE)" if c in TEXT
+    else f"CAST(t.{c} AS DOUBLE)" for c in FEATURES) + f"] AS features FROM {complete_rows_sql('survey_train')} t"
 
 
 def _prepared(spark: SparkSession, folder: str, stages: list, suffix: str) -> DataFrame:
@@ -269,10 +269,10 @@ def prepare_scaled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared_sql(numeric: str) -> str:
-    src = _complete("survey_train")
+    src = complete_rows_sql("survey_train")
     codes = [f"CAST({_codes_sql(c, 'v.' + c, src)} AS INTEGER) AS {c}_index" for c in TEXT]
     if numeric == "bucket":
-        nums = [f"CAST({_bucket_expr(c, 'CAST(v.' + c + ' AS DOUBLE)', src)} AS INTEGER) AS {c}_bucket"
+        nums = [f"CAST({decile_bucket_sql(c, 'CAST(v.' + c + ' AS DOUBLE)', src)} AS INTEGER) AS {c}_bucket"
                 for c in NUMERICAL]
     else:
         nums = [f"CASE WHEN (SELECT stddev_samp({c}) FROM {src}) > 0 THEN (v.{c} - "
@@ -280,7 +280,7 @@ def _prepared_sql(numeric: str) -> str:
                 f"AS {c}_scaled" for c in NUMERICAL]
     label = f"CAST({_codes_sql(LABEL, 'v.' + LABEL, src)} AS INTEGER) AS {LABEL}_index"
     return (f"SELECT v.row_index, v.id, {', '.join(codes)}, {', '.join('v.' + r for r in RATINGS)}, "
-            f"{', '.join(nums)}, {label} FROM {_complete('survey_val')} v")
+            f"{', '.join(nums)}, {label} FROM {complete_rows_sql('survey_val')} v")
 
 
 PREPARE_DISCRETE_SQL = _prepared_sql("bucket")
