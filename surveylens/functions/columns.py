@@ -37,7 +37,9 @@ def spread(df: DataFrame) -> DataFrame:
     many times more work than the scan.  An input with fewer partitions than
     the cluster's default parallelism (for example one large row group) is
     repartitioned round-robin first; an input already split finer is left
-    alone, so large tables pay no extra shuffle.
+    alone, so large tables pay no extra shuffle.  Where it does shuffle, the
+    callers' work after it (a 100-fold explode, tens of passes of a fit)
+    outweighs moving the input once.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= target:
