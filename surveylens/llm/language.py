@@ -8,7 +8,6 @@ whose profile has the text's n-grams least out of place is the text's.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,9 +24,14 @@ _EDGE = 1  # stands for anything between words
 _STEP = 1 << 20  # characters looked at together
 
 
-@cache
+_is_letter: np.ndarray | None = None  # by code point, made once in each task
+
+
 def _letters() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    global _is_letter
+    if _is_letter is None:
+        _is_letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    return _is_letter
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
