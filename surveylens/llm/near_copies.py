@@ -133,7 +133,8 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Two documents link if the share of their distinct ``size``-word n-grams that both have is
     ``percent`` or more.  ``component_id`` is the smallest doc_id in reach over links.  Documents
     without a word link with nothing; equal rows link with each other; a null doc_id is the group's
-    id only if all are null.
+    id only if all are null.  ``stays`` marks one document of each group, the first by doc_id, and
+    ``row_key`` is the hash of (doc_id, text) that names it.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     rows = durable(document_sets(docs, size, percent, frequent_ngrams(docs, size)))
@@ -183,14 +184,16 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         grouped = listed.join(groups, listed["set_key"] == groups["key"], "left").select(
             listed["*"], F.coalesce("group", "set_key").alias("group"))
     if links is None:
-        named = rows.select("doc_id", "n", "set_key", F.col("set_key").alias("group"))
+        named = rows.select("doc_id", "row_key", "n", F.col("set_key").alias("group"))
     else:
         named = rows.join(groups, rows["set_key"] == groups["key"], "left").select(
-            "doc_id", "n", "set_key", F.coalesce("group", "set_key").alias("group"))
-    ids = named.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+            "doc_id", "row_key", "n", F.coalesce("group", "set_key").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    ids = named.filter("n > 0").groupBy("group").agg(first.alias("first"))
+    alone = F.col("n") == 0
     return named.join(ids, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | (F.col("row_key") == F.col("first.row_key"))).alias("stays"), "row_key")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
