@@ -53,16 +53,18 @@ def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
-def frequent_ngrams(docs: DataFrame, size: int, every: int = 16, least: int = 4) -> np.ndarray:
-    """Marks of n-grams found in ``least`` or more texts of a sample.
+def frequent_ngrams(docs: DataFrame, size: int, percent: int, every: int = 4, least: int = 3) -> np.ndarray:
+    """Marks of n-grams found in ``least`` or more texts of a sample, among those low in the order.
 
     They only decide the order: a missed or wrong mark costs time, never a link.
     """
+    low = np.uint64(min(1, 2 - percent / 50) * ((1 << 64) - 1025))
+
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, begins = word_hashes(batch.column("text"))
-            found = [text_set(words[a:b], size) for a, b in zip(begins, begins[1:], strict=False)]
-            yield pa.RecordBatch.from_pydict({"key": np.concatenate(found).view(np.int64)})
+            found = np.concatenate([text_set(words[a:b], size) for a, b in zip(begins, begins[1:], strict=False)])
+            yield pa.RecordBatch.from_pydict({"key": found[found <= low].view(np.int64)})
 
     sample = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
     return slot_marks(sample.mapInArrow(ngrams, "key long").groupBy("key").count().filter(F.col("count") >= least))
@@ -137,16 +139,27 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     ``row_key`` is the hash of (doc_id, text) that names it.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    rows = durable(document_sets(docs, size, percent, frequent_ngrams(docs, size)))
-    sets = rows.filter("n > 0").groupBy("set_key", "n").agg(F.any_value("first").alias("first"), F.min("row_key").alias("row_key"))
-    listed = sets.select("set_key", "n", "row_key", F.explode("first").alias("ngram"))
+    rows = durable(document_sets(docs, size, percent, frequent_ngrams(docs, size, percent)))
+    sets = durable(rows.filter("n > 0").groupBy("set_key", "n").agg(
+        F.any_value("first").alias("first"), F.min("row_key").alias("row_key")))
+    listed = sets.select("set_key", "n", F.explode("first").alias("ngram"))
     shared = listed.groupBy("ngram").agg(F.count("*").alias("sets")).filter("sets > 1").select("ngram")
     listed = durable(listed.join(shared, "ngram"))
-    wanted = slot_marks(listed.select(F.col("row_key").alias("key")).distinct())
-    fragments = durable(set_fragments(docs, size, wanted).groupBy("set_key", "fragment").agg(F.any_value("ngrams").alias("ngrams")))
     same_size = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
 
+    def promising(pairs: DataFrame) -> DataFrame:
+        """Pairs that can still be similar, given how many of the first n-grams they share."""
+        one, other = (sets.select(F.col("set_key").alias(k), F.col("first").alias(f"of_{k}")) for k in ("a", "b"))
+        shared = F.size(F.array_intersect("of_a", "of_b"))
+        rest = F.greatest(F.col("n") - F.size("of_a"), F.col("m") - F.size("of_b"))
+        return (pairs.join(one, "a").join(other, "b").filter(similar(shared + rest, F.col("n"), F.col("m"), percent))
+                .select("a", "b", "n", "m"))
+
     def overlapping(pairs: DataFrame) -> DataFrame:
+        keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+        wanted = slot_marks(sets.join(keys, "set_key").select(F.col("row_key").alias("key")))
+        fragments = durable(set_fragments(docs, size, wanted).join(keys, "set_key", "left_semi")
+                            .groupBy("set_key", "fragment").agg(F.any_value("ngrams").alias("ngrams")))
         one = fragments.select(F.col("set_key").alias("a"), "fragment", F.col("ngrams").alias("of_a"))
         other = fragments.select(F.col("set_key").alias("b"), "fragment", F.col("ngrams").alias("of_b"))
         parts = pairs.join(one, "a").join(other, ["b", "fragment"]).select(
@@ -175,9 +188,10 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = durable(pairs)
+        checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
+        pairs = durable(promising(pairs))
         if pairs.isEmpty():
             continue
-        checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
         found = durable(overlapping(pairs))
         links = found if links is None else links.union(found)
         groups = components(links)
