@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from surveylens.llm.text import durable, read
 from surveylens.llm.word_hashes import mixed, shingles, slices, word_hashes
 
-TURNS = 3
+TURNS = 2
 FRAGMENT_BITS = 3
 _MARK_BITS = 24
 
@@ -112,14 +112,15 @@ def set_fragments(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """(key, group) for every key in the links (a, b); a group is named after its smallest key."""
-    edges = durable(links.select("a", "b").union(links.select("b", "a")).distinct())
+    edges = links.select("a", "b").union(links.select("b", "a"))
     groups = durable(edges.groupBy(F.col("a").alias("key")).agg(F.least("a", F.min("b")).alias("group")))
     while True:
         near = edges.join(groups, edges["b"] == groups["key"]).groupBy(F.col("a").alias("key")).agg(F.min("group").alias("near"))
         lower = groups.join(near, "key").select("key", F.col("group").alias("old"), F.least("group", "near").alias("group"))
-        # Take over the group that the named key itself is in by now.
-        of_name = lower.select(F.col("key").alias("group"), F.col("group").alias("further"))
-        moved = durable(lower.join(of_name, "group").select("key", "old", F.least("group", "further").alias("group")))
+        for _ in range(2):  # take over the group that the named key itself is in by now
+            of_name = lower.select(F.col("key").alias("group"), F.col("group").alias("further"))
+            lower = lower.join(of_name, "group").select("key", "old", F.least("group", "further").alias("group"))
+        moved = durable(lower)
         groups = moved.drop("old")
         if moved.filter("group <> old").isEmpty():
             return groups
@@ -144,7 +145,10 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         F.any_value("first").alias("first"), F.min("row_key").alias("row_key")))
     listed = sets.select("set_key", "n", F.explode("first").alias("ngram"))
     shared = listed.groupBy("ngram").agg(F.count("*").alias("sets")).filter("sets > 1").select("ngram")
-    listed = durable(listed.join(shared, "ngram"))
+    listed = listed.join(shared, "ngram")
+    # The text that others were copied from has few n-grams of its own, so it leads its copies.
+    common = listed.groupBy("set_key").agg(F.count("*").alias("common"))
+    listed = durable(listed.join(common, "set_key").select("ngram", "set_key", "n", (F.col("common") / F.col("n")).alias("common")))
     same_size = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
 
     def promising(pairs: DataFrame) -> DataFrame:
@@ -171,7 +175,8 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     grouped = listed.withColumn("group", F.col("set_key"))
     for turn in range(TURNS + 1):
         # Only n-grams that two groups have can join groups.
-        lead = F.min_by(F.struct("set_key", "n", "group"), F.xxhash64("set_key", F.lit(turn)))
+        order = F.struct(-F.col("common"), "set_key") if turn == 0 else F.struct(F.xxhash64("set_key", F.lit(turn)))
+        lead = F.min_by(F.struct("set_key", "n", "group"), order)
         leads = (grouped.groupBy("ngram").agg(lead.alias("lead"), F.min("group").alias("low"), F.max("group").alias("high"))
                  .filter("low <> high"))
         if turn < TURNS:
