@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveylens.session import stored
+
 FLOATING = (T.DoubleType, T.FloatType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -164,7 +166,5 @@ def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     the shared folder once, counted, and hinted for broadcast up to
     ``max_rows``; a larger side is left to a shuffle join.
     """
-    from surveylens.session import shared_dir
-    shared_dir(small.sparkSession)
-    kept = small.checkpoint(eager=True)
+    kept = stored(small)
     return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -25,6 +25,7 @@ from surveylens.functions.columns import (
     unordered_pairs,
 )
 from surveylens.functions.stats import chi2_upper_tail, correlation_ratio
+from surveylens.session import stored
 
 
 # --------------------------------------------------------------------------- cells
@@ -117,7 +118,8 @@ def correlation_ratio_matrix(df: DataFrame, categories: Sequence[str],
                              F.avg(m).alias("mean"), F.var_pop(m).alias("var_pop")))
     groups = ex.groupBy("col_a", "__lvl").agg(F.array(*aggs).alias("__m")) \
         .select("col_a", F.inline("__m"))
-    return correlation_ratio(groups, ["col_a", "col_b"])
+    return _every_pair(correlation_ratio(groups, ["col_a", "col_b"]),
+                       [(c, m) for c in categories for m in measures])
 
 
 def label_correlation_ratios(df: DataFrame, features: Sequence[str], scales: dict[str, str],
@@ -172,6 +174,18 @@ def rank_by_value(df: DataFrame, name: str = "feature") -> DataFrame:
 
 # --------------------------------------------------------------------------- correlations
 
+def _bounded(r: F.Column) -> F.Column:
+    """A correlation without the rounding errors beyond -1 and 1."""
+    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+
+
+def _every_pair(found: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add the pairs of columns without a complete row: 0 rows and no value."""
+    wanted = found.sparkSession.createDataFrame([tuple(p) for p in pairs], "col_a string, col_b string")
+    return wanted.join(found, ["col_a", "col_b"], "left").select(
+        *[F.coalesce("rows", F.lit(0).cast("long")).alias(c) if c == "rows" else c for c in found.columns])
+
+
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, diagonal included, on pairwise-complete rows.
 
@@ -184,11 +198,11 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for a, b in pairs:
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
         sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-        r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        r = F.when((sxx > 0) & (syy > 0), _bounded(sxy / F.sqrt(sxx * syy)))
         if a == b:
             r = F.when(sxx > 0, F.lit(1.0))
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"),
+                                r.alias("r"),
                                 F.regr_count(y, x).alias("rows")))
     out = df.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
     return mirror_pairs(out)
@@ -215,7 +229,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pair = ["col_a", "col_b"]
     # Several steps read the small cell table: materialise it once.
-    cells = pair_cells(df, columns, diagonal=True, as_text=False).checkpoint(eager=True)
+    cells = stored(pair_cells(df, columns, diagonal=True, as_text=False))
     ra = _mid_ranks(cells, "a").drop("__t")
     rb = _mid_ranks(cells, "b").drop("__t")
     ranked = cells.join(ra, [*pair, "level_a"]).join(rb, [*pair, "level_b"])
@@ -227,10 +241,11 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(F.col("rows") * da * db).alias("__sab"), F.sum(F.col("rows") * da * da).alias("__saa"),
         F.sum(F.col("rows") * db * db).alias("__sbb"), F.sum("rows").cast("long").alias("rows"))
     rho = F.when((F.col("__saa") > 0) & (F.col("__sbb") > 0),
-                 F.col("__sab") / F.sqrt(F.col("__saa") * F.col("__sbb")))
+                 _bounded(F.col("__sab") / F.sqrt(F.col("__saa") * F.col("__sbb"))))
     rho = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("__saa") > 0, F.lit(1.0))) \
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), rho)))
-    return mirror_pairs(out.select(*pair, rho.alias("rho"), "rows"))
+        .otherwise(rho)
+    pairs = unordered_pairs(columns, diagonal=True)
+    return mirror_pairs(_every_pair(out.select(*pair, rho.alias("rho"), "rows"), pairs))
 
 
 def kendall_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -243,7 +258,7 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pair = ["col_a", "col_b"]
     # Several steps read the small cell table: materialise it once.
-    cells = pair_cells(df, columns, diagonal=True, as_text=False).checkpoint(eager=True)
+    cells = stored(pair_cells(df, columns, diagonal=True, as_text=False))
     xs = cells.select(*pair, "level_a").distinct().withColumn(
         "__rx", F.dense_rank().over(Window.partitionBy(*pair).orderBy("level_a")))
     ys = cells.select(*pair, "level_b").distinct().withColumn(
@@ -270,9 +285,9 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     out = s.join(ties_a, pair).join(ties_b, pair)
     n0 = F.col("__n") * (F.col("__n") - 1) / 2
     den = (n0 - F.col("__n1")) * (n0 - F.col("__n2"))
-    tau = F.when(den > 0, F.col("__s") / F.sqrt(den))
-    tau = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), tau))
-    return mirror_pairs(out.select(*pair, tau.alias("tau_b"), F.col("__n").cast("long").alias("rows")))
+    tau = F.when(den > 0, _bounded(F.col("__s") / F.sqrt(den)))
+    out = out.select(*pair, tau.alias("tau_b"), F.col("__n").cast("long").alias("rows"))
+    return mirror_pairs(_every_pair(out, unordered_pairs(columns, diagonal=True)))
 
 
 # --------------------------------------------------------------------------- conditions

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylens.functions.columns import nan_to_null, spread
+from surveylens.session import stored
 
 DEFAULT_FLOOR = 1e-6
 # Largest number of values of one feature scored through a literal map in the plan.
@@ -152,10 +153,10 @@ def fit_naive_bayes(prepared: DataFrame, features: Sequence[str], label: str,
     The fitted tables are checkpointed to the shared folder, so scoring reads
     the small model instead of recounting the training rows.
     """
-    likelihoods = value_counts(prepared, features, label).checkpoint(eager=True)
+    likelihoods = stored(value_counts(prepared, features, label))
     classes = [(r[label], r["rows"], r["log_prior"])
                for r in class_counts(prepared, label).collect()]
-    lookup = per_class_table(likelihoods, label, [c for c, _, _ in classes]).checkpoint(eager=True)
+    lookup = stored(per_class_table(likelihoods, label, [c for c, _, _ in classes]))
     sizes = {r["feature"]: r["n"] for r in
              lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
     small_names = [f for f in features if sizes.get(f, 0) <= MAX_LITERAL_VALUES]

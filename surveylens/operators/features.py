@@ -264,18 +264,15 @@ def bin_fixed(df: DataFrame, column: str, edges: Sequence[float], labels: Sequen
 def equal_frequency_labels(df: DataFrame, column: str, labels: Sequence[str]) -> F.Column:
     """Expression labelling values by interpolated quantiles of the column.
 
+    Where two edges are equal, the interval between them is empty.
+
     k labels use the quantiles at 1/k, ..., (k-1)/k; the first interval
     includes the minimum.  Needs the columns of ``equal_frequency_edges``.
     """
     k = len(labels)
     x = F.col(column).cast("double")
     e = F.col("__edges")
-    dup = F.lit(False)
-    for i in range(k):
-        dup = dup | (e[i] == e[i + 1])
     expr = F.when(x.isNull(), F.lit(None).cast("string"))
-    expr = expr.when(dup, F.raise_error(F.lit(
-        f"equal-frequency bins of {column} have repeated edges")).cast("string"))
     for i, name in enumerate(labels):
         cond = (x <= e[i + 1]) if i > 0 else (x >= e[0]) & (x <= e[1])
         if i > 0:
@@ -294,7 +291,11 @@ def equal_frequency_edges(df: DataFrame, column: str, bins: int) -> DataFrame:
 
 def bin_equal_frequency(df: DataFrame, column: str, labels: Sequence[str], output: str) -> DataFrame:
     """Label values by equal-frequency bins; fails when two edges coincide."""
-    joined = one_row_join(df, equal_frequency_edges(df, column, len(labels)))
+    edges = equal_frequency_edges(df, column, len(labels))
+    values = edges.first()["__edges"]
+    if any(a is not None and a == b for a, b in zip(values, values[1:], strict=False)):
+        raise ValueError(f"equal-frequency bins of {column} have repeated edges: {values}")
+    joined = one_row_join(df, edges)
     return joined.withColumn(output, equal_frequency_labels(df, column, labels)).drop("__edges")
 
 

@@ -119,4 +119,6 @@ def rank_rules(rules: DataFrame, antecedents: F.Column, consequents: F.Column) -
 def write_rules(rules: DataFrame, path: str) -> None:
     """Write rules as one tab-separated file with a header, replacing earlier output."""
     one = rules.coalesce(1)
-    storage.replace(one, one.write.option("sep", "\t").option("header", True), path, fmt="csv")
+    storage.replace(one, one.write.option("sep", "\t").option("header", True)
+                    .option("ignoreLeadingWhiteSpace", False)
+                    .option("ignoreTrailingWhiteSpace", False), path, fmt="csv")

@@ -377,3 +377,18 @@ u AS (SELECT tot.col_a, tot.col_b,
       FROM tot JOIN ta USING (col_a, col_b) JOIN tb USING (col_a, col_b)
       LEFT JOIN s USING (col_a, col_b))
 SELECT * FROM u UNION ALL SELECT col_b, col_a, tau_b, rows FROM u WHERE col_a <> col_b"""
+
+
+def correlation_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the arrival delay's variation goes with the customer type."""
+    return association.correlation_ratio_matrix(
+        tables.train(spark, folder), ["customer_type"], ["arrival_delay_in_minutes"])
+
+
+CORRELATION_RATIO_SQL = """
+WITH x AS (SELECT customer_type AS g, CAST(arrival_delay_in_minutes AS DOUBLE) AS v FROM survey_train
+           WHERE customer_type IS NOT NULL AND arrival_delay_in_minutes IS NOT NULL
+             AND NOT isnan(arrival_delay_in_minutes)),
+m AS (SELECT v, avg(v) OVER (PARTITION BY g) AS gm, avg(v) OVER () AS am FROM x)
+SELECT 'customer_type' AS col_a, 'arrival_delay_in_minutes' AS col_b,
+       sqrt(sum((gm - am) ** 2) / nullif(sum((v - am) ** 2), 0)) AS eta, count(*) AS rows FROM m"""

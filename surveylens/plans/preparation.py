@@ -304,3 +304,24 @@ l AS (SELECT response_id, arg_max(submitted_at, submitted_at) AS label_submitted
 SELECT r.response_id, r.submitted_at, l.label_submitted_at, l.satisfaction
 FROM r JOIN l USING (response_id) WHERE r.satisfaction IS NULL
 """
+
+
+def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers of both split files and the live feed, every stored row, in one table."""
+    columns = [*FEATURES, LABEL]
+    return clean.union_all([t.select(*columns) for t in (
+        tables.train(spark, folder), tables.val(spark, folder), tables.feed(spark, folder))])
+
+
+UNION_ALL_SQL = " UNION ALL ".join(
+    f"SELECT {', '.join([*FEATURES, LABEL])} FROM {t}" for t in ("survey_train", "survey_val", "survey_feed"))
+
+
+def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of economy passengers who rated the wifi 2 and were not satisfied."""
+    return clean.filter_equals(tables.train(spark, folder), {
+        "cabin_class": "Eco", "inflight_wifi_service": 2, "satisfaction": "neutral or dissatisfied"})
+
+
+FILTER_EQUALS_SQL = """SELECT * FROM survey_train WHERE cabin_class = 'Eco' AND inflight_wifi_service = 2
+AND satisfaction = 'neutral or dissatisfied'"""

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveylens.operators import quality
 from surveylens.plans import tables
 from surveylens.session import job_dir
+from surveylens.sources import storage
 from surveylens.sources.survey import (
     DISCRETE,
     FEATURES,
     SPLIT_SCHEMA,
     TEXT,
     ingest_splits,
+    parse_csv_lines,
+    read_table,
     table_path,
 )
 
@@ -85,6 +89,15 @@ FROM (SELECT '{c}' AS column_name, level, train_rows, val_rows,
             GROUP BY level))""" for c in DISCRETE)
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows from the lines of the CSV export; broken lines are written aside, unchanged."""
+    parsed = parse_csv_lines(read_table(spark, folder, "survey_export"))
+    broken = parsed.where(F.col("record").isNull()).select("split", "line_number", "line")
+    out = job_dir(spark, "csv_scan", table_path(folder, "survey_export")) + "/broken_lines"
+    storage.replace(broken, broken.write, out)
+    return parsed.where(F.col("record").isNotNull()).select("split", "record.*")
+
+
 UNSEEN_LEVELS_CHECK_SQL = "\nUNION ALL\n".join(
     [f"""
 SELECT '{c}' AS column_name, {c} AS value, 'new_level' AS kind, count(*) AS val_rows

@@ -162,3 +162,17 @@ shown AS (SELECT array_to_string(list_sort(list_transform(antecedents, lambda x:
 SELECT CAST(row_number() OVER (ORDER BY confidence DESC, lift DESC, antecedents, consequents) AS INTEGER)
          AS rank, antecedents, consequents, support, confidence, lift
 FROM shown"""
+
+
+def rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule that predicts satisfaction as one readable line, best first."""
+    rule = F.concat(rules.render("antecedents"), F.lit(" → "), rules.render("consequents"))
+    return target_rules(spark, folder).select("rank", rule.alias("rule"), "support", "confidence", "lift")
+
+
+RULE_REPORT_SQL = f"""WITH ranked AS ({TARGET_RULES_SQL})
+SELECT rank, array_to_string(list_sort(list_transform(antecedents, lambda x:
+               split_part(x, '=', 1) || ' = ' || substr(x, strpos(x, '=') + 1))), ', ') || ' → ' ||
+             array_to_string(list_sort(list_transform(consequents, lambda x:
+               split_part(x, '=', 1) || ' = ' || substr(x, strpos(x, '=') + 1))), ', ') AS rule,
+       support, confidence, lift FROM ranked"""

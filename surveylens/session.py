@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,8 +36,24 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder, where lost executors cannot take it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _named(spark: SparkSession, path: str) -> str:
+    """The path and, for a single file, its size and time, so that a replaced file is a new input."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    name = os.path.abspath(path) if "://" not in path else path
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return name
+    status = fs.getFileStatus(p)
+    return f"{name}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over given inputs, stable across runs and restarts."""
-    digest = hashlib.sha1("\x1f".join(os.path.abspath(i) if "://" not in i else i
-                                      for i in inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join(_named(spark, i) for i in inputs).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/surveylens/{job}/{digest}"

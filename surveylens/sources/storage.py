@@ -2,8 +2,10 @@
 
 Jobs that rewrite their output (a rerun replaces it) only ever replace a
 folder this library wrote itself: every such folder carries a marker, and a
-folder without one is refused rather than deleted.  Spark's readers skip
-names starting with '_', so the marker never shows up as data.
+folder without one is refused rather than deleted.  A folder is also claimed
+by a marker beside it before the first write, so that a write which failed
+half-way can be repeated.  Spark's readers skip names starting with '_', so
+the markers never show up as data.
 """
 
 from __future__ import annotations
@@ -29,11 +31,21 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def claim(spark: SparkSession, path: str) -> None:
-    """Allow writing to ``path`` only if it is new or was written by this library."""
-    if exists(spark, path) and not exists(spark, f"{path.rstrip('/')}/{MARKER}"):
+    """Claim ``path`` for writing; fails unless it is new or was written by this library."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    beside = f"{parent}/{MARKER}-{name}"
+    if (exists(spark, path) and not exists(spark, f"{path.rstrip('/')}/{MARKER}")
+            and not exists(spark, beside)):
         raise ValueError(f"{path} exists and was not written by this library; "
                          "refusing to replace it")
+    make_dir(spark, beside)
 
 
 def mark(spark: SparkSession, path: str) -> None:

@@ -103,12 +103,18 @@ def read_splits(spark: SparkSession, paths: dict[str, str],
     return out
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header; an explicit schema avoids an inference pass."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+def parse_csv_lines(lines: DataFrame, schema: T.StructType = SPLIT_SCHEMA) -> DataFrame:
+    """Lines of CSV files as ``record``, a struct of ``schema``; NULL for a broken line.
+
+    ``lines`` has ``line`` and ``line_number``; line 1 of a file is its header and gives no row.
+    A line is broken if its fields are too few or too many, or if a number does not parse.
+    """
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = F.from_csv("line", f"{fields}, __broken string", {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__broken", "escape": '"'})
+    rows = lines.where(F.col("line_number") > 1).withColumn("__row", parsed)
+    record = F.struct(*[F.col(f"__row.{f.name}") for f in schema.fields])
+    return rows.withColumn("record", F.when(F.col("__row.__broken").isNull(), record)).drop("__row")
 
 
 def ingest_splits(spark: SparkSession, paths: dict[str, str], output: str) -> DataFrame:
@@ -136,7 +142,7 @@ def feed_stream(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHE
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not storage.is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveylens.functions.timeparts import utc_date, utc_hour_start, utc_week_start
+from surveylens.session import stored
 from surveylens.sources import storage
 from surveylens.sources.survey import FEED_SCHEMA, feed_stream
 
@@ -85,21 +86,23 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, buckets: in
         BUCKET, F.pmod(F.xxhash64(F.col(RESPONSE_KEY)), F.lit(buckets)).cast("int"))
     storage.claim(spark, table)
     marker = f"{table}/_partitions_{buckets}"
-    if storage.exists(spark, table) and not storage.exists(spark, marker):
+    if storage.exists(spark, f"{table}/_complete") and not storage.exists(spark, marker):
         raise ValueError(f"{table} was written with another partition count than {buckets}; "
                          "a response would land in two partitions")
-    if storage.exists(spark, table):
+    # The first write of all may have failed: only a finished one leaves a table to merge with.
+    if storage.exists(spark, f"{table}/_complete"):
         touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
-        merged = latest_versions(stored.unionByName(incoming))
+        kept = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
+        merged = latest_versions(kept.unionByName(incoming))
     else:
         merged = incoming
     # Materialise before overwriting the partitions the merge reads from.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    merged = stored(merged)
     storage.mark(spark, table)
     storage.make_dir(spark, marker)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))
+    storage.make_dir(spark, f"{table}/_complete")
 
 
 def keep_current(spark: SparkSession, source: str, table: str, checkpoint: str,
