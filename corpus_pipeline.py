@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens.llm import benchmark_leaks, language, mixing, near_copies, repeated_lines
-from surveylens.llm.text import durable, read
-from surveylens.session import shared_dir
+from surveylens.llm.text import read
+from surveylens.session import shared_dir, stored
 
 #: Below this score a text has next to nothing in common with any known language.
 LEAST_SCORE = 0.05
@@ -37,7 +37,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of rows that are equal."""
-    groups = durable(near_copies.link_near_copies(docs).select("row_key", "stays"))
+    groups = stored(near_copies.link_near_copies(docs).select("row_key", "stays"))
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     others = groups.filter("not stays").select("row_key").distinct()
     repeated = groups.filter("stays").groupBy("row_key").count().filter("count > 1").select("row_key")

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylens.llm.text import durable, n_words, read
+from surveylens.llm.text import n_words, read
+from surveylens.session import stored
 
 LEVELS = 4
 LEVEL_BITS = 10
@@ -87,15 +88,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     docs = docs.drop(*ADDED)
     number = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - LEVELS * LEVEL_BITS)
     sized = docs.select("*", n_words(F.col("text")).alias("size"), number.alias("number"))
-    narrow = durable(sized.select("source", "number", "size"))
+    narrow = stored(sized.select("source", "number", "size"))
     totals = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
-    targets = durable(targets.withColumn("whole", whole).withColumn(
+    targets = stored(targets.withColumn("whole", whole).withColumn(
         "budget", F.col("target") - F.col("whole") * F.col("source_size")))
     cuts = take_below_budget(narrow, targets.select("source", "budget"))
     same = F.col("t.source").eqNullSafe(F.col("c.source"))
-    plan = durable(targets.alias("t").join(cuts.alias("c"), same, "left").select(
+    plan = stored(targets.alias("t").join(cuts.alias("c"), same, "left").select(
         "t.*", F.coalesce("c.threshold", F.lit(0)).alias("threshold")))
     if plan.count() <= SENT_WHOLE:
         plan = F.broadcast(plan)

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.llm.text import durable, read
+from surveylens.llm.text import read
 from surveylens.llm.word_hashes import mixed, shingles, slices, word_hashes
+from surveylens.session import stored
 
 TURNS = 2
 FRAGMENT_BITS = 3
@@ -113,14 +114,14 @@ def set_fragments(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(key, group) for every key in the links (a, b); a group is named after its smallest key."""
     edges = links.select("a", "b").union(links.select("b", "a"))
-    groups = durable(edges.groupBy(F.col("a").alias("key")).agg(F.least("a", F.min("b")).alias("group")))
+    groups = stored(edges.groupBy(F.col("a").alias("key")).agg(F.least("a", F.min("b")).alias("group")))
     while True:
         near = edges.join(groups, edges["b"] == groups["key"]).groupBy(F.col("a").alias("key")).agg(F.min("group").alias("near"))
         lower = groups.join(near, "key").select("key", F.col("group").alias("old"), F.least("group", "near").alias("group"))
         for _ in range(2):  # take over the group that the named key itself is in by now
             of_name = lower.select(F.col("key").alias("group"), F.col("group").alias("further"))
             lower = lower.join(of_name, "group").select("key", "old", F.least("group", "further").alias("group"))
-        moved = durable(lower)
+        moved = stored(lower)
         groups = moved.drop("old")
         if moved.filter("group <> old").isEmpty():
             return groups
@@ -140,15 +141,15 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     ``row_key`` is the hash of (doc_id, text) that names it.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    rows = durable(document_sets(docs, size, percent, frequent_ngrams(docs, size, percent)))
-    sets = durable(rows.filter("n > 0").groupBy("set_key", "n").agg(
+    rows = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size, percent)))
+    sets = stored(rows.filter("n > 0").groupBy("set_key", "n").agg(
         F.any_value("first").alias("first"), F.min("row_key").alias("row_key")))
     listed = sets.select("set_key", "n", F.explode("first").alias("ngram"))
     shared = listed.groupBy("ngram").agg(F.count("*").alias("sets")).filter("sets > 1").select("ngram")
     listed = listed.join(shared, "ngram")
     # The text that others were copied from has few n-grams of its own, so it leads its copies.
     common = listed.groupBy("set_key").agg(F.count("*").alias("common"))
-    listed = durable(listed.join(common, "set_key").select("ngram", "set_key", "n", (F.col("common") / F.col("n")).alias("common")))
+    listed = stored(listed.join(common, "set_key").select("ngram", "set_key", "n", (F.col("common") / F.col("n")).alias("common")))
     same_size = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
 
     def promising(pairs: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     def overlapping(pairs: DataFrame) -> DataFrame:
         keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
         wanted = slot_marks(sets.join(keys, "set_key").select(F.col("row_key").alias("key")))
-        fragments = durable(set_fragments(docs, size, wanted).join(keys, "set_key", "left_semi")
+        fragments = stored(set_fragments(docs, size, wanted).join(keys, "set_key", "left_semi")
                             .groupBy("set_key", "fragment").agg(F.any_value("ngrams").alias("ngrams")))
         one = fragments.select(F.col("set_key").alias("a"), "fragment", F.col("ngrams").alias("of_a"))
         other = fragments.select(F.col("set_key").alias("b"), "fragment", F.col("ngrams").alias("of_b"))
@@ -192,12 +193,12 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             F.when(F.col("x.set_key") < F.col("y.set_key"), F.col("y.n")).otherwise(F.col("x.n")).alias("m")).distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = durable(pairs)
+        pairs = stored(pairs)
         checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
-        pairs = durable(promising(pairs))
+        pairs = stored(promising(pairs))
         if pairs.isEmpty():
             continue
-        found = durable(overlapping(pairs))
+        found = stored(overlapping(pairs))
         links = found if links is None else links.union(found)
         groups = components(links)
         grouped = listed.join(groups, listed["set_key"] == groups["key"], "left").select(

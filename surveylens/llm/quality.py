@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.llm.text import WHITE_SPACE, durable, read, words
+from surveylens.llm.text import WHITE_SPACE, read, words
+from surveylens.session import stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -115,7 +116,7 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     or fewer than ``least_share`` of all bad ones.  No bad or no good row gives no rules.
     """
     part = F.pmod(F.xxhash64(*COUNTS), F.lit(3)) == 0
-    rows = durable(labelled.select(*COUNTS, F.col("good").alias("good"), part.alias("held")))
+    rows = stored(labelled.select(*COUNTS, F.col("good").alias("good"), part.alias("held")))
     values = {m: F.expr(e) for m, e in MEASURES.items()}
     steps = [i / bins for i in range(bins + 1)]
     quantiles = rows.groupBy("good").agg(*[F.percentile_approx(v, steps, 10_000).alias(m) for m, v in values.items()]).collect()
@@ -126,7 +127,7 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     def place(measure: str) -> Column:
         return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds[measure]]), lambda b: b <= values[measure]))
 
-    binned = durable(rows.groupBy("good", "held", *[place(m).alias(m) for m in MEASURES]).agg(F.count("*").alias("n")))
+    binned = stored(rows.groupBy("good", "held", *[place(m).alias(m) for m in MEASURES]).agg(F.count("*").alias("n")))
 
     def inside(rule: Rule) -> Column:
         out = F.lit(True)
@@ -197,7 +198,7 @@ def filter_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     turned a document down.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    counted = durable(text_counts(docs.drop("base_failed", "kept", "broken_rule")).withColumn("base_failed", failed))
+    counted = stored(text_counts(docs.drop("base_failed", "kept", "broken_rule")).withColumn("base_failed", failed))
     labelled = (counted.filter(~F.col("base_failed"))
                 .join(labels.filter("quality is not null").select("doc_id", (F.col("quality") > 0).alias("good")), "doc_id"))
     judged = counted.withColumn("broken_rule", verdict(learn_rules(labelled)))

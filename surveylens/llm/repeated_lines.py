@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylens.llm.text import durable, n_words, read
+from surveylens.llm.text import n_words, read
+from surveylens.session import stored
 
 LEAST_WORDS = 10
 
@@ -38,13 +39,13 @@ def repeated_runs(lines: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     ``lines`` has one row for each line with a word: text_key (names the text), id (orders the texts),
     line (counts such lines), at (its line number), words, and a and b (hashes of the line).
     """
-    suffixes = durable(ranked(lines, ["a", "b"]))
+    suffixes = stored(ranked(lines, ["a", "b"]))
     length, found = 1, []
     while not suffixes.isEmpty():
         found.append(suffixes.filter(~F.col("is_first")).select("text_key", "line", "at", "words", F.lit(length).alias("reach")))
         head = suffixes.drop("is_first").withColumnRenamed("rank", "head")
         tail = suffixes.select("text_key", (F.col("line") - length).alias("line"), F.col("rank").alias("tail"))
-        suffixes = durable(ranked(head.join(tail, ["text_key", "line"]), ["head", "tail"]))
+        suffixes = stored(ranked(head.join(tail, ["text_key", "line"]), ["head", "tail"]))
         length *= 2
     if not found:
         return lines.select("text_key", F.col("at").alias("start"), F.col("at").alias("end")).limit(0)

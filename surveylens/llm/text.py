@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.session import shared_dir
-
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -23,8 +21,3 @@ def words(text: Column) -> Column:
 def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
-
-def durable(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder, where lost executors cannot take it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
