@@ -23,13 +23,13 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: What the rules may test, each from the counts of one text.
 MEASURES = {
-    "symbols_per_word": "n_symbols / n_words",
-    "marks_per_word": "n_marks / n_words",
-    "capitals_per_char": "n_capitals / word_chars",
-    "chars_per_word": "word_chars / n_words",
-    "repeated_words": "n_repeat_words / n_words",
-    "repeated_lines": "n_dup_lines / n_words",
-    "digits_per_char": "n_digits / word_chars",
+    "symbols_per_word": "n_symbols / nullif(n_words, 0)",
+    "marks_per_word": "n_marks / nullif(n_words, 0)",
+    "capitals_per_char": "n_capitals / nullif(word_chars, 0)",
+    "chars_per_word": "word_chars / nullif(n_words, 0)",
+    "repeated_words": "n_repeat_words / nullif(n_words, 0)",
+    "repeated_lines": "n_dup_lines / nullif(n_words, 0)",
+    "digits_per_char": "n_digits / nullif(word_chars, 0)",
 }
 
 
