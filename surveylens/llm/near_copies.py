@@ -113,14 +113,14 @@ def set_fragments(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """(key, group) for every key in the links (a, b); a group is named after its smallest key."""
-    edges = links.select("a", "b").union(links.select("b", "a"))
+    edges = stored(links.select("a", "b").union(links.select("b", "a")))
     groups = stored(edges.groupBy(F.col("a").alias("key")).agg(F.least("a", F.min("b")).alias("group")))
     while True:
         near = edges.join(groups, edges["b"] == groups["key"]).groupBy(F.col("a").alias("key")).agg(F.min("group").alias("near"))
         lower = groups.join(near, "key").select("key", F.col("group").alias("old"), F.least("group", "near").alias("group"))
-        for _ in range(2):  # take over the group that the named key itself is in by now
-            of_name = lower.select(F.col("key").alias("group"), F.col("group").alias("further"))
-            lower = lower.join(of_name, "group").select("key", "old", F.least("group", "further").alias("group"))
+        # Take over the group that the named key itself is in by now.
+        of_name = lower.select(F.col("key").alias("group"), F.col("group").alias("further"))
+        lower = lower.join(of_name, "group").select("key", "old", F.least("group", "further").alias("group"))
         moved = stored(lower)
         groups = moved.drop("old")
         if moved.filter("group <> old").isEmpty():
