@@ -2,8 +2,11 @@
 
 All n-grams have one global order, frequent ones last.  Two sets that are
 similar enough share one of their first few n-grams in that order, so only
-documents that do are compared.  To compare, the order is cut into fragments:
-the overlap of a pair is counted in each fragment on its own, and summed.
+documents that do are compared, and only if enough n-grams follow the shared
+one in both.  Two edited copies of a text differ in rare n-grams, which come
+first, so copies that were edited too much to be similar are never paired.  To
+compare, the order is cut into fragments: the overlap of a pair is counted in
+each fragment on its own, and summed.
 
 Equal sets are compared once.  In a large group of near copies not every pair
 is compared either: all documents with an n-gram are first compared to one of
@@ -54,18 +57,16 @@ def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
-def frequent_ngrams(docs: DataFrame, size: int, percent: int, every: int = 4, least: int = 3) -> np.ndarray:
-    """Marks of n-grams found in ``least`` or more texts of a sample, among those low in the order.
+def frequent_ngrams(docs: DataFrame, size: int, every: int = 16, least: int = 3) -> np.ndarray:
+    """Marks of n-grams found in ``least`` or more texts of a sample.
 
     They only decide the order: a missed or wrong mark costs time, never a link.
     """
-    low = np.uint64(min(1, 2 - percent / 50) * ((1 << 64) - 1025))
-
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, begins = word_hashes(batch.column("text"))
             found = np.concatenate([text_set(words[a:b], size) for a, b in zip(begins, begins[1:], strict=False)])
-            yield pa.RecordBatch.from_pydict({"key": found[found <= low].view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"key": found.view(np.int64)})
 
     sample = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
     return slot_marks(sample.mapInArrow(ngrams, "key long").groupBy("key").count().filter(F.col("count") >= least))
@@ -141,16 +142,17 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     ``row_key`` is the hash of (doc_id, text) that names it.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    rows = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size, percent)))
+    rows = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size)))
     sets = stored(rows.filter("n > 0").groupBy("set_key", "n").agg(
         F.any_value("first").alias("first"), F.min("row_key").alias("row_key")))
-    listed = sets.select("set_key", "n", F.explode("first").alias("ngram"))
+    listed = sets.select("set_key", "n", F.posexplode("first").alias("place", "ngram"))
     shared = listed.groupBy("ngram").agg(F.count("*").alias("sets")).filter("sets > 1").select("ngram")
     listed = listed.join(shared, "ngram")
     # The text that others were copied from has few n-grams of its own, so it leads its copies.
     common = listed.groupBy("set_key").agg(F.count("*").alias("common"))
-    listed = stored(listed.join(common, "set_key").select("ngram", "set_key", "n", (F.col("common") / F.col("n")).alias("common")))
-    same_size = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+    listed = stored(listed.join(common, "set_key").select("ngram", "place", "set_key", "n", (F.col("common") / F.col("n")).alias("common")))
+    # If this is the first n-gram that two sets share, they share no more than those from here on.
+    can_match = similar(F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")), F.col("x.n"), F.col("y.n"), percent)
 
     def promising(pairs: DataFrame) -> DataFrame:
         """Pairs that can still be similar, given how many of the first n-grams they share."""
@@ -177,14 +179,14 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     for turn in range(TURNS + 1):
         # Only n-grams that two groups have can join groups.
         order = F.struct(-F.col("common"), "set_key") if turn == 0 else F.struct(F.xxhash64("set_key", F.lit(turn)))
-        lead = F.min_by(F.struct("set_key", "n", "group"), order)
+        lead = F.min_by(F.struct("place", "set_key", "n", "group"), order)
         leads = (grouped.groupBy("ngram").agg(lead.alias("lead"), F.min("group").alias("low"), F.max("group").alias("high"))
                  .filter("low <> high"))
         if turn < TURNS:
             others = leads.select("ngram", "lead.*")
         else:
-            others = grouped.join(leads.select("ngram"), "ngram").select("ngram", "set_key", "n", "group")
-        differ = (F.col("x.group") != F.col("y.group")) & same_size
+            others = grouped.join(leads.select("ngram"), "ngram").select("ngram", "place", "set_key", "n", "group")
+        differ = (F.col("x.group") != F.col("y.group")) & can_match
         if turn == TURNS:
             differ &= F.col("x.set_key") < F.col("y.set_key")
         pairs = grouped.alias("x").join(others.alias("y"), (F.col("x.ngram") == F.col("y.ngram")) & differ).select(
