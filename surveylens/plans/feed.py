@@ -32,7 +32,7 @@ def deduplicated_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the upserting stream and return the current version of every response."""
-    base = job_dir(spark, "feed_current", _source(folder))
+    base = job_dir(spark, "feed_versions", _source(folder))
     feed.keep_current(spark, _source(folder), f"{base}/table", f"{base}/checkpoint")
     return feed.read_current(spark, f"{base}/table")
 

@@ -31,6 +31,12 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``."""
+    p, fs = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system that Spark reads."""
     p, fs = _fs_path(spark, path)

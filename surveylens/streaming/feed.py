@@ -7,10 +7,10 @@ in checkpoint folders, so a restart neither skips nor repeats input:
   appended to a Parquet table through the exactly-once file sink.  The
   state store remembers every key, with no watermark, because a re-delivery
   may arrive arbitrarily late.  On a cluster, use the RocksDB state store.
-- ``keep_current``: the current version of each response, merged batch by
-  batch into a table hash-partitioned by response_id.  Only the partitions a
-  batch touches are rewritten, and the merge keeps the newer version, so
-  replaying a batch after a failure gives the same table.
+- ``keep_current``: the current version of each response.  Batches append
+  their newest versions, readers take the newest per response, and the table
+  is compacted now and then.  Stored rows are never overwritten, so a crash
+  loses nothing and a replayed batch gives the same result.
 - ``score_unanswered``: records that skipped the label, scored by a model
   fitted once on the training split, appended per batch.
 
@@ -29,14 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveylens.functions.timeparts import utc_date, utc_hour_start, utc_week_start
-from surveylens.session import stored
 from surveylens.sources import storage
 from surveylens.sources.survey import FEED_SCHEMA, feed_stream
 
 RECORD_KEY = ["response_id", "submitted_at"]
 RESPONSE_KEY = "response_id"
 VERSION = "submitted_at"
-BUCKET = "key_bucket"
+GENERATION = "generation-"
 
 
 def latest_versions(df: DataFrame, key: str = RESPONSE_KEY, version: str = VERSION) -> DataFrame:
@@ -75,44 +74,49 @@ def deduplicate(spark: SparkSession, source: str, output: str, checkpoint: str,
 
 # --------------------------------------------------------------------------- keep current
 
-def merge_current(spark: SparkSession, batch: DataFrame, table: str, buckets: int) -> None:
-    """Merge a batch of versions into the current-version table at ``table``.
+def _generation(spark: SparkSession, table: str) -> int:
+    """The newest generation of the table that was begun whole; the first begins empty."""
+    begun = [int(n.removeprefix(GENERATION)) for n in storage.names(spark, table) if n.startswith(GENERATION)]
+    return max((g for g in begun if storage.exists(spark, f"{table}/{GENERATION}{g}/_complete")), default=0)
 
-    The newest version per response wins, whether it is already stored or
-    in the batch; only the hash partitions holding the batch's responses
-    are read and rewritten.
+
+def append_versions(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Add the newest version of each response in a batch to ``table``.
+
+    Nothing stored is touched, so a crash loses nothing.  A batch that is
+    replayed adds rows again; readers take one row per response.
     """
-    incoming = latest_versions(batch).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(RESPONSE_KEY)), F.lit(buckets)).cast("int"))
     storage.claim(spark, table)
-    marker = f"{table}/_partitions_{buckets}"
-    if storage.exists(spark, f"{table}/_complete") and not storage.exists(spark, marker):
-        raise ValueError(f"{table} was written with another partition count than {buckets}; "
-                         "a response would land in two partitions")
-    # The first write of all may have failed: only a finished one leaves a table to merge with.
-    if storage.exists(spark, f"{table}/_complete"):
-        touched = incoming.select(BUCKET).distinct()
-        kept = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
-        merged = latest_versions(kept.unionByName(incoming))
-    else:
-        merged = incoming
-    # Materialise before overwriting the partitions the merge reads from.
-    merged = stored(merged)
     storage.mark(spark, table)
-    storage.make_dir(spark, marker)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
-    storage.make_dir(spark, f"{table}/_complete")
+    latest_versions(batch).write.mode("append").parquet(f"{table}/{GENERATION}{_generation(spark, table)}")
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Begin a new generation of ``table`` with one row per response.
+
+    Readers and later batches turn to it once it is whole.  What a failed
+    attempt left there are older versions, which do no harm.  The former
+    generation stays on storage and is no longer read.
+    """
+    new = f"{table}/{GENERATION}{_generation(spark, table) + 1}"
+    read_current(spark, table).write.mode("append").parquet(new)
+    storage.make_dir(spark, f"{new}/_complete")
 
 
 def keep_current(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 buckets: int = 16, max_files_per_trigger: int | None = None,
+                 compact_every: int = 50, max_files_per_trigger: int | None = None,
                  once: bool = True) -> StreamingQuery:
-    """Keep ``table`` holding the current version of every response in the feed."""
+    """Keep ``table`` holding the current version of every response in the feed.
+
+    Each batch costs its own size only; every ``compact_every`` batches the
+    table is rewritten without outdated versions.
+    """
     stream = feed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_current(batch.sparkSession, batch, table, buckets)
+        append_versions(batch.sparkSession, batch, table)
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table)
 
     writer = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer
@@ -123,7 +127,8 @@ def keep_current(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET).select(*FEED_SCHEMA.fieldNames())
+    """The current version of every response stored in ``table``."""
+    return latest_versions(spark.read.schema(FEED_SCHEMA).parquet(f"{table}/{GENERATION}{_generation(spark, table)}"))
 
 
 # --------------------------------------------------------------------------- scoring

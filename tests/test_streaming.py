@@ -48,11 +48,11 @@ def test_current_versions_survive_restart(spark, odd_dir, arriving):
     landing = os.path.join(scratch, "landing_current")
     table, ck = os.path.join(scratch, "current"), os.path.join(scratch, "current_ck")
     _land(parts, names[:3], landing)
-    feed.keep_current(spark, landing, table, ck, buckets=4, max_files_per_trigger=1)
+    feed.keep_current(spark, landing, table, ck, compact_every=2, max_files_per_trigger=1)
     _land(parts, names[3:], landing)
-    feed.keep_current(spark, landing, table, ck, buckets=4, max_files_per_trigger=2)
+    feed.keep_current(spark, landing, table, ck, compact_every=2, max_files_per_trigger=2)
     # A third run with nothing new changes nothing.
-    feed.keep_current(spark, landing, table, ck, buckets=4)
+    feed.keep_current(spark, landing, table, ck)
     got = feed.read_current(spark, table)
     assert_same(got, duck(odd_dir, feed_jobs.FEED_UPSERT_RESPONSES_SQL))
 
@@ -74,11 +74,10 @@ def test_newer_version_wins_regardless_of_arrival_order(spark):
     landing = os.path.join(scratch, "in")
     as_feed(rows_new).write.parquet(os.path.join(landing, "a"))
     table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
-    feed.keep_current(spark, os.path.join(landing, "a"), table, ck, buckets=2)
+    feed.keep_current(spark, os.path.join(landing, "a"), table, ck)
     # The older version arrives late, through its own stream source.
     as_feed(rows_old).write.parquet(os.path.join(landing, "b"))
-    feed.keep_current(spark, os.path.join(landing, "b"), table, os.path.join(scratch, "ck2"),
-                      buckets=2)
+    feed.keep_current(spark, os.path.join(landing, "b"), table, os.path.join(scratch, "ck2"))
     row = feed.read_current(spark, table).first()
     assert row["channel"] == "app"
 
@@ -112,12 +111,24 @@ def test_scores_survive_restart(spark, odd_dir, arriving):
                                    "WHERE satisfaction IS NULL"))
 
 
-def test_partition_count_cannot_change(spark, arriving):
+@pytest.mark.parametrize("step", ["append_versions", "compact"])
+def test_a_crash_loses_no_response(spark, odd_dir, arriving, monkeypatch, step):
+    """The job dies right after a batch, or a compaction, was written; its restart repeats the batch."""
     scratch, parts, names = arriving
-    landing = os.path.join(scratch, "landing_guard")
-    _land(parts, names[:1], landing)
-    table = os.path.join(scratch, "guard")
-    feed.keep_current(spark, landing, table, os.path.join(scratch, "guard_ck"), buckets=4)
-    _land(parts, names[1:2], landing)
-    with pytest.raises(Exception):
-        feed.keep_current(spark, landing, table, os.path.join(scratch, "guard_ck2"), buckets=8)
+    landing = os.path.join(scratch, f"landing_{step}")
+    table, ck = os.path.join(scratch, f"table_{step}"), os.path.join(scratch, f"ck_{step}")
+    _land(parts, names[:3], landing)
+    feed.keep_current(spark, landing, table, ck)
+    _land(parts, names[3:], landing)
+    whole = getattr(feed, step)
+
+    def dies(*args):
+        whole(*args)
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(feed, step, dies)
+        with pytest.raises(Exception, match="made up"):
+            feed.keep_current(spark, landing, table, ck, compact_every=1)
+    feed.keep_current(spark, landing, table, ck, compact_every=1)
+    assert_same(feed.read_current(spark, table), duck(odd_dir, feed_jobs.FEED_UPSERT_RESPONSES_SQL))
