@@ -25,7 +25,7 @@ from surveylens.llm import (
     repeated_lines,
     repeated_passages,
 )
-from surveylens.llm.word_hashes import PLAIN_WORDS, word_hashes
+from surveylens.llm.word_hashes import PLAIN_WORDS, shingles, word_hashes
 
 WORDS = [f"w{i}" for i in range(3000)]
 
@@ -119,6 +119,25 @@ def test_repeated_passages_are_found(spark):
     assert len(found & set(range(30, 90))) >= 57 and not found - set(range(30, 90))
 
 
+def test_passages_with_one_changed_word_are_found():
+    rnd, missed, trials = np.random.default_rng(10), 0, 0
+    some = lambda n: rnd.integers(0, 1 << 60, n).astype(np.uint64)
+    for n in range(50, 76, 5):
+        for place in range(n):
+            passage = some(n)
+            edited = passage.copy()
+            edited[place] += np.uint64(1)
+            a, b = (shingles(np.concatenate([some(80), x, some(70)]), 5) for x in (passage, edited))
+            held = dict(zip(*repeated_passages.window_keys(b, 46), strict=True))
+            at = [(i, held[key]) for key, i in zip(*repeated_passages.window_keys(a, 46), strict=True) if key in held]
+            missed += not repeated_passages.common_passages(a, b, at, 46)
+            trials += 1
+            # From any n-gram that both have, the passage is found as a whole.
+            shared = [i for i in range(80, 76 + n) if a[i] == b[i]]
+            assert all(repeated_passages.common_passages(a, b, [(i, i)], 46) for i in shared)
+    assert missed <= trials // 100
+
+
 def test_mix_meets_targets(spark):
     rnd = random.Random(5)
     rows = [(i, " ".join("x" * rnd.randrange(1, 40)), rnd.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
