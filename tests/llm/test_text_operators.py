@@ -138,6 +138,14 @@ def test_passages_with_one_changed_word_are_found():
     assert missed <= trials // 100
 
 
+def test_passages_that_earlier_texts_have_in_part_are_found(spark):
+    rnd = random.Random(11)
+    passages = [[f"p{i}x{j}" for j in range(60)] for i in range(40)]
+    texts = [" ".join(prose(rnd, 80) + p[a:b] + prose(rnd, 80)) for a, b in ((0, 40), (20, 60), (0, 60), (0, 60)) for p in passages]
+    found = {(r["doc_id"], r["source_doc_id"]) for r in repeated_passages.find_repeats(docs(spark, texts)).collect()}
+    assert found == {(120 + i, 80 + i) for i in range(40)}
+
+
 def test_mix_meets_targets(spark):
     rnd = random.Random(5)
     rows = [(i, " ".join("x" * rnd.randrange(1, 40)), rnd.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
