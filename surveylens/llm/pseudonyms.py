@@ -21,7 +21,8 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Written with +1 or brackets, any three digits are an area code.
+PHONE = r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])|\+1[ .-]?\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ANY = rf"(?<![A-Za-z0-9._%+-]){MAIL}|(?<![\d.]){ADDRESS}|(?<!\d){DATE}|(?<![\d(]){PHONE}|(?<!\d){CARD}"
 

@@ -168,6 +168,14 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert [r["text"] for r in pseudonyms.pseudonymise(changed, "key", undo=True).orderBy("doc_id").collect()] == [text, None, "", "no number 12"]
 
 
+def test_any_area_code_counts_in_a_written_phone_number(spark):
+    # Made-up phone numbers.
+    texts = ["call +1 (152) 555-8590.", "call (052) 555-8590.", "call +1 152-555-8590.", "sum 152-555-8590."]
+    changed = pseudonyms.pseudonymise(docs(spark, texts), "key")
+    assert [r["n_replaced"] for r in changed.orderBy("doc_id").collect()] == [1, 1, 1, 0]
+    assert [r["text"] for r in pseudonyms.pseudonymise(changed, "key", undo=True).orderBy("doc_id").collect()] == texts
+
+
 def test_edited_benchmark_items_are_found():
     rnd = random.Random(6)
     items = [prose(rnd, rnd.randrange(16, 60)) for _ in range(100)]
