@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from surveylens.llm.text import n_words, read
 from surveylens.session import stored
 
-LEAST_WORDS = 10
+LEAST_WORDS = 1
 
 
 def ranked(keyed: DataFrame, keys: list[str]) -> DataFrame:

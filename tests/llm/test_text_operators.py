@@ -47,10 +47,16 @@ def test_word_hashes_depend_on_the_word_alone():
 def test_later_copies_of_runs_go(spark):
     long = "a line with more than ten words in it so that it counts"
     texts = [f"{long}\n\nb c", f"own\n{long}\n\nb c\ntail", None, "", "\n".join([long * 2] * 4), f"{long}\n\nb c", "b c"]
-    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts), 10).collect()}
     assert got == {0: texts[0], 1: "own\ntail", 2: None, 3: "", 4: long * 2, 5: "", 6: "b c"}
 
 
+def test_later_copies_of_short_lines_go(spark):
+    texts = ["one\nall rights reserved", "two\nall rights reserved\nthree", "four\nall rights reserved", "all rights reserved"]
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "two\nthree", 2: "four", 3: ""}
+
+
 def test_languages_are_told_apart(spark):
     rnd = random.Random(1)
     parts = {"x": ["ka", "lo", "mi"], "y": ["esh", "urt", "ing"]}
