@@ -22,6 +22,7 @@ from surveylens.llm.text import read
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 CONTAINERS = frozenset("article aside blockquote body center div main section table tbody td".split())
 SKIPPED = frozenset("aside audio button canvas dialog footer form head iframe input map menu nav noscript object option "
                     "script select style svg template textarea title video".split())
@@ -34,20 +35,21 @@ OTHER_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb b
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags, containers) of each block of a page."""
+    """Collects (text, tags, containers, whether it is a heading or paragraph) of each block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.articles: set[int] = set()
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its content is left out
         self.left_out = self.n_open = self.tags = 0
         self.text: list[str] = []
+        self.is_prose = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+            self.blocks.append((text, self.tags, tuple(n for _, n, _ in self.open), self.is_prose))
             self.tags = 0
         self.text = []
 
@@ -57,6 +59,7 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_block()
+            self.is_prose = tag in PROSE
         if tag in VOID:
             return
         has = dict(attrs)
@@ -78,6 +81,7 @@ class _Blocks(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
+            self.is_prose = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.left_out -= sum(other for *_, other in self.open[i:])
@@ -122,11 +126,13 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not blocks:
         return ""
     length = np.array([len(text) for text, *_ in blocks], float)
-    ratio = smoothed(length / np.maximum(1, [tags for _, tags, _ in blocks]), sigma)
+    ratio = smoothed(length / np.maximum(1, [tags for _, tags, *_ in blocks]), sigma)
     weight = np.where(ratio >= threshold(ratio), length, 0)
     # Go down to the part of the page that holds the dense blocks: nine tenths of their text, or
-    # half if it is marked as an article.
+    # half if it is marked as an article.  Unless that leads to an article, the last part that
+    # leaves out no dense block, heading or paragraph counts.
     inside, depth, region = list(range(len(blocks))), 0, 0
+    whole, is_whole = inside, True
     while region not in parser.articles:
         parts: dict[int, list[int]] = {}
         for i in inside:
@@ -137,7 +143,12 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         region, most = max(parts.items(), key=lambda x: weight[x[1]].sum())
         if weight[most].sum() < (0.5 if region in parser.articles else 0.9) * weight[inside].sum():
             break
+        beside = set(inside) - set(most)
+        is_whole = is_whole and not any(weight[i] > 0 or blocks[i][3] for i in beside)
         inside, depth = most, depth + 1
+        whole = inside if is_whole else whole
+    if region not in parser.articles:
+        inside = whole
     return "\n".join(blocks[i][0] for i in inside)
 
 

@@ -222,6 +222,12 @@ def test_main_text_is_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_headline_outside_of_the_text_is_kept():
+    long = "Long text of the story. " * 9
+    page = (f"<body><nav>Menu</nav><div id=content><h1>Title</h1><p>Lead</p><div class=text><p>{long}</p><p>{long}</p></div></div></body>")
+    assert main_text.main_text(page) == "\n".join(["Title", "Lead", long.strip(), long.strip()])
+
+
 def test_rules_learn_what_is_bad(spark):
     rnd = random.Random(8)
     texts = [" ".join(w + ("$$$" if i % 4 == 0 else "") for w in prose(rnd, 60)) for i in range(400)]
