@@ -57,38 +57,3 @@ def widened_range(lo: Column, hi: Column) -> tuple[Column, Column]:
     same = lo == hi
     return (F.when(same, lo - F.lit(0.5)).otherwise(lo),
             F.when(same, hi + F.lit(0.5)).otherwise(hi))
-
-
-def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], value: str, rows: str,
-                          probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles per group from (value, count) rows.
-
-    For n values in a group, the p-quantile sits at 0-based position
-    p * (n - 1) of the sorted values, interpolated between its neighbours.
-    The input holds one row per group and distinct value, so the ordered
-    window per group spans distinct values, never raw rows.  Returns
-    ``keys..., q0, q1, ...`` in the order of ``probs``.
-    """
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    t = counts.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("double").alias("__v"), F.col(rows).alias("__r"),
-        F.sum(rows).over(ordered).alias("__cum"),
-        F.sum(rows).over(Window.partitionBy(*keys)).alias("__n"))
-
-    def inside(i: Column) -> Column:
-        """The value's rows cover 0-based sorted position ``i``."""
-        return (F.col("__cum") - F.col("__r") <= i) & (i < F.col("__cum"))
-
-    aggs = [F.first("__n").alias("__n")]
-    for j, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("__n") - 1)
-        aggs.append(F.max(F.when(inside(F.floor(h)), F.col("__v"))).alias(f"__lo{j}"))
-        aggs.append(F.max(F.when(inside(F.ceil(h)), F.col("__v"))).alias(f"__hi{j}"))
-    g = t.groupBy(*keys).agg(*aggs)
-    out = []
-    for j, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("__n") - 1)
-        lo, hi = F.col(f"__lo{j}"), F.col(f"__hi{j}")
-        out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(f"q{j}"))
-    return g.select(*keys, *out)

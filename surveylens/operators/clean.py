@@ -1,8 +1,7 @@
 """Cleaning: projections, missing values, imputation, outliers, sampling, unions.
 
-Column statistics needed by a fix (medians, quartiles) come from one
-ungrouped aggregate that is joined back as a single broadcast row, so each
-operator stays one lazy plan with no driver round trip.
+Column statistics needed by a fix (medians, quartiles) are selected by rank and
+joined back as a single broadcast row.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylens.functions.columns import FLOATING, INTEGRAL, is_missing, one_row_join
+from surveylens.functions.ranks import column_quantiles
 
 
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,11 +68,8 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Integer columns round the median half up to keep their type.
     """
-    def clean(c):
-        x = F.col(c).cast("double")
-        return F.when(F.isnan(x), F.lit(None)).otherwise(x)
-
-    medians = df.agg(*[F.percentile(clean(c), F.lit(0.5)).alias(f"__m_{c}") for c in columns])
+    medians = column_quantiles(df, columns, [0.5], interpolated=True).select(
+        *[F.col(f"`{c}`")[0].alias(f"__m_{c}") for c in columns])
     joined = one_row_join(df, medians)
     fixes = {}
     for c in columns:
@@ -93,13 +90,8 @@ def replace_outliers(df: DataFrame, columns: Sequence[str], whisker: float = 1.5
         x = F.col(c).cast("double")
         return F.when(F.isnan(x), F.lit(None)).otherwise(x)
 
-    aggs = []
-    for c in columns:
-        aggs.append(F.expr(
-            f"percentile_disc(array(0.25D, 0.5D, 0.75D)) WITHIN GROUP (ORDER BY "
-            f"CASE WHEN isnan(CAST(`{c}` AS DOUBLE)) THEN NULL ELSE CAST(`{c}` AS DOUBLE) END)")
-            .alias(f"__q_{c}"))
-    quart = df.agg(*aggs)
+    quart = column_quantiles(df, columns, [0.25, 0.5, 0.75]).select(
+        *[F.col(f"`{c}`").alias(f"__q_{c}") for c in columns])
     joined = one_row_join(df, quart)
     fixes = {}
     for c in columns:

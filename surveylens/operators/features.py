@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import FLOATING, nan_to_null, one_row_join
+from surveylens.functions.ranks import column_quantiles
 
 DECILES = [i / 10 for i in range(11)]
 
@@ -87,14 +88,10 @@ class QuantileBucketizer(Estimator, _BucketParams):
     def _fit(self, dataset: DataFrame) -> "QuantileBucketizerModel":
         cols = self.getInputCols()
         probs = self.getOrDefault(self.probabilities)
-        plist = ", ".join(f"CAST({p!r} AS DOUBLE)" for p in probs)
-        aggs = [F.expr(f"percentile_disc(array({plist})) WITHIN GROUP (ORDER BY "
-                       f"CASE WHEN isnan(CAST(`{c}` AS DOUBLE)) THEN NULL "
-                       f"ELSE CAST(`{c}` AS DOUBLE) END)").alias(c) for c in cols]
-        row = dataset.agg(*aggs).first()
+        row = column_quantiles(dataset, cols, probs).first()
         edges = []
         for c in cols:
-            qs = sorted(set(v for v in (row[c] or []) if v is not None))
+            qs = sorted(set(v for v in row[c] if v is not None))
             edges.append([float(v) for v in qs[1:-1]])
         model = QuantileBucketizerModel(inputCols=cols, outputCols=self.getOutputCols())
         model.edges = edges
@@ -283,10 +280,8 @@ def equal_frequency_labels(df: DataFrame, column: str, labels: Sequence[str]) ->
 
 def equal_frequency_edges(df: DataFrame, column: str, bins: int) -> DataFrame:
     """One row holding ``__edges``: min, the interpolated inner quantiles, max."""
-    x = F.col(column).cast("double")
-    x = F.when(F.isnan(x), F.lit(None)).otherwise(x)
-    inner = F.percentile(x, F.array(*[F.lit(i / bins) for i in range(1, bins)]))
-    return df.agg(F.concat(F.array(F.min(x)), inner, F.array(F.max(x))).alias("__edges"))
+    edges = column_quantiles(df, [column], [i / bins for i in range(bins + 1)], interpolated=True)
+    return edges.select(F.col(f"`{column}`").alias("__edges"))
 
 
 def bin_equal_frequency(df: DataFrame, column: str, labels: Sequence[str], output: str) -> DataFrame:

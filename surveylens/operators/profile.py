@@ -24,11 +24,9 @@ from surveylens.functions.columns import (
     sized_broadcast,
     spread,
 )
-from surveylens.functions.stats import quantiles_from_counts, width_bin, widened_range
-
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+from surveylens.functions.ranks import column_quantiles, interpolated_quantiles
+from surveylens.functions.stats import width_bin, widened_range
+from surveylens.session import stored
 
 
 def _inline(df: DataFrame, structs: list) -> DataFrame:
@@ -36,6 +34,12 @@ def _inline(df: DataFrame, structs: list) -> DataFrame:
     return df.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
 
 
+def _each_column(one_row: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+    """One row per column from a row that has a value under each column's name."""
+    return one_row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias(value)) for c in columns])))
+
+
 # --------------------------------------------------------------------------- scales
 
 def infer_scales(df: DataFrame, columns: Sequence[str], max_ordinal_levels: int = 6) -> DataFrame:
@@ -117,20 +121,8 @@ def missing_counts(df: DataFrame, columns: Sequence[str], split: str = "split")
 # --------------------------------------------------------------------------- quantiles
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """The value at rank max(1, ceil(p*n)) of each column's n non-NULL values.
-
-    ``percentile_disc`` keeps a count per distinct value and merges them
-    partially before the shuffle, so memory follows the number of distinct
-    values, not rows.  For continuous columns with a huge number of distinct
-    values, use ``approx_quantiles``.
-    """
-    df = nan_to_null(df, columns)
-    plist = ", ".join(f"CAST({p!r} AS DOUBLE)" for p in probs)
-    structs = [F.struct(
-        F.lit(c).alias("column_name"),
-        F.expr(f"percentile_disc(array({plist})) WITHIN GROUP (ORDER BY {_q(c)})")
-        .cast("array<double>").alias("__v")) for c in columns]
-    wide = _inline(df, structs)
+    """The value at rank max(1, ceil(p*n)) of each column's n non-NULL values."""
+    wide = _each_column(column_quantiles(df, columns, probs), columns, "__v")
     plit = F.array(*[F.lit(float(p)) for p in probs])
     return wide.select("column_name", F.posexplode(plit).alias("__i", "p"), "__v").select(
         "column_name", "p", F.try_element_at("__v", F.col("__i") + 1).alias("value"))
@@ -164,9 +156,9 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         x = F.col(c).cast("double")
         structs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            interpolated_quartiles(x).alias("__q"), F.max(x).alias("max")))
-    out = _inline(df, structs)
+            F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")))
+    quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75], interpolated=True)
+    out = _inline(df, structs).join(_each_column(quartiles, columns, "__q"), "column_name")
     return out.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
@@ -300,8 +292,8 @@ def profile_report(df: DataFrame, features: Sequence[str], max_ordinal_levels: i
     """Scale, missing values, distinct values, range, centre and mode per feature.
 
     Everything comes from one shuffle of (column, value) counts: counts,
-    range and mean aggregate them, the median interpolates over the running
-    counts of a column's distinct values, and the scale follows
+    range and mean aggregate them, the median is selected by rank among the
+    counted values, and the scale follows
     ``infer_scales``.  ``mode`` is the most frequent value as text, ties
     going to the smallest (numerically for numbers).
     """
@@ -314,8 +306,8 @@ def profile_report(df: DataFrame, features: Sequence[str], max_ordinal_levels: i
         F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
         (F.lit(None).cast("double") if isinstance(types[c], T.StringType)
          else F.col(c).cast("double")).alias("num")) for c in features])
-    counts = (spread(df).select(F.explode(cells).alias("__c")).select("__c.*")
-              .groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("rows")))
+    counts = stored(spread(df).select(F.explode(cells).alias("__c")).select("__c.*")
+                    .groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("rows")))
     present = F.col("text").isNotNull()
     summary = counts.groupBy("column_name").agg(
         F.sum(F.when(present, F.col("rows"))).alias("non_null"),
@@ -327,7 +319,7 @@ def profile_report(df: DataFrame, features: Sequence[str], max_ordinal_levels: i
                                                             F.col("rows")))).alias("mean"),
         F.min_by("text", F.when(present, F.struct(-F.col("rows"), F.col("num"), F.col("text"))))
         .alias("mode"))
-    medians = quantiles_from_counts(counts, ["column_name"], "num", "rows", [0.5])
+    medians = interpolated_quantiles(counts, ["column_name"], "num", [0.5], "rows").select("column_name", "quantiles")
     kinds = df.sparkSession.createDataFrame(
         [(c, "text" if isinstance(t, T.StringType) else
           "integral" if isinstance(t, INTEGRAL) else "numeric") for c, t in types.items()],
@@ -343,4 +335,4 @@ def profile_report(df: DataFrame, features: Sequence[str], max_ordinal_levels: i
         F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
         F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
         F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-        "min", "max", "mean", F.col("q0").alias("median"), "mode")
+        "min", "max", "mean", F.col("quantiles")[0].alias("median"), "mode")

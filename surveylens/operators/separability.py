@@ -25,7 +25,9 @@ from surveylens.functions.columns import (
     spread,
     unordered_pairs,
 )
-from surveylens.functions.stats import quantiles_from_counts, width_bin, widened_range
+from surveylens.functions.ranks import column_quantiles, interpolated_quantiles
+from surveylens.functions.stats import width_bin, widened_range
+from surveylens.session import stored
 
 
 def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -106,16 +108,15 @@ def box_stats_by_class(df: DataFrame, columns: Sequence[str], label: str) -> Dat
     the 1.5 IQR fences and outliers are counted outside them.
     """
     df = nan_to_null(df, columns)
-    medians = df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(f"__m_{c}")
-                       for c in columns])
+    medians = column_quantiles(df, columns, [0.5], interpolated=True).select(
+        *[F.col(f"`{c}`")[0].alias(f"__m_{c}") for c in columns])
     filled = one_row_join(df.select(label, *columns), medians).select(
         label, *[F.coalesce(F.col(c).cast("double"), F.col(f"__m_{c}")).alias(c) for c in columns])
     long = numeric_long(filled, columns, keep=[label]).where(F.col("value").isNotNull())
     keys = ["column_name", label]
-    quart = long.groupBy(*keys).agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    quart = quart.select(*keys, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                         F.col("__q")[2].alias("q3"))
+    quart = interpolated_quantiles(long, keys, "value", [0.25, 0.5, 0.75])
+    quart = quart.select(*keys, F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
+                         F.col("quantiles")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
@@ -146,14 +147,14 @@ def numeric_by_category(df: DataFrame, discrete: Sequence[str], measures: Sequen
           .select(label, "__c.*", F.explode("__m").alias("__mm"))
           .select("column_name", "level", label, "__mm.measure", "__mm.value"))
     keys = ["column_name", "level", label, "measure"]
-    # Count each distinct value first: quartiles then run over distinct values only.
-    counts = ex.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__r"))
+    # Count each distinct value first: the quartiles are then selected among far fewer rows.
+    counts = stored(ex.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__r")))
     stats = counts.groupBy(*keys).agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("__r"))).alias("count"),
         (F.sum(F.col("value") * F.col("__r"))
          / F.sum(F.when(F.col("value").isNotNull(), F.col("__r")))).alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = quantiles_from_counts(counts, keys, "value", "__r", [0.25, 0.5, 0.75])
+    quart = interpolated_quantiles(counts, keys, "value", [0.25, 0.5, 0.75], "__r").select(*keys, "quantiles")
     return join_on_keys(stats, quart, keys, "left").select(
         *keys, F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "min",
-        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max")
+        F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"), "max")
