@@ -17,11 +17,17 @@ from surveylens.functions.ranks import column_quantiles
 
 
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Remove columns; rows that become equal all stay.  An unknown name fails."""
+    if unknown := sorted(set(columns) - set(df.columns)):
+        raise ValueError(f"no such columns: {unknown}")
     return df.drop(*columns)
 
 
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns; values that do not fit become NULL instead of failing."""
+    """Change columns' types in place; values that don't fit, NaN included, become NULL.
+
+    Numbers turned into integers lose their fraction; integers turned into text stand in plain decimal.
+    """
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 

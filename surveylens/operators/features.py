@@ -20,7 +20,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveylens.functions.columns import FLOATING, nan_to_null, one_row_join
+from surveylens.functions.columns import FLOATING, nan_to_null, one_row_join, sized_broadcast
 from surveylens.functions.ranks import column_quantiles
 
 DECILES = [i / 10 for i in range(11)]
@@ -41,6 +41,19 @@ def level_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("level_index", (F.row_number().over(w) - 1).cast("int"))
 
 
+def split_features_label(df: DataFrame, key: str, features: Sequence[str], label: str) -> tuple[DataFrame, DataFrame]:
+    """Features and coded label as two tables that ``key`` reunites.
+
+    The first has a row for each row of ``df``, the second (key, ``<label>_index``) one for each key,
+    so that repeated rows don't multiply when the two are joined.  Codes are those of ``level_codes``;
+    a NULL label has none.
+    """
+    codes = level_codes(df, [label]).select(F.col("level").alias(label), F.col("level_index").alias(label + "_index"))
+    # A few labels hold all rows: shuffling by label would gather them in a few tasks.
+    labels = df.select(key, label).distinct().join(sized_broadcast(codes), label, "left")
+    return df.select(key, *features), labels.select(key, label + "_index")
+
+
 def level_indexer(columns: Sequence[str], suffix: str = "_index") -> StringIndexer:
     """MLlib indexer: most frequent level 0, equal counts alphabetical, unseen levels last."""
     return StringIndexer(inputCols=list(columns), outputCols=[c + suffix for c in columns],

@@ -15,7 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveylens.functions.columns import one_row_join, spread
+from surveylens.functions.columns import one_row_join, sized_broadcast, spread
+from surveylens.session import stored
 from surveylens.sources import storage
 
 
@@ -59,6 +60,7 @@ def association_rules(itemsets: DataFrame, min_lift: float = 1.0) -> DataFrame:
     subset of each itemset.  The lift test runs on counts in exact decimals:
     n(A u C) * N >= min_lift * n(A) * n(C).
     """
+    itemsets = stored(itemsets)  # read three times, and mined again each time otherwise
     multi = itemsets.where(F.col("size") >= 2).select(
         "items", F.col("rows").alias("__n_ac"), F.col("support").alias("support"),
         (F.col("rows") / F.col("support")).alias("__total"))
@@ -93,6 +95,48 @@ def association_rules(itemsets: DataFrame, min_lift: float = 1.0) -> DataFrame:
         F.when(zden == 0, F.lit(0.0)).otherwise(leverage / zden).alias("zhangs_metric"))
 
 
+def containing_rows(itemsets: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How many ``transactions`` hold every item of each itemset: (items, rows); itemsets in none are left out.
+
+    Itemsets are indexed by their rarest item, so that a transaction meets an itemset once at most,
+    and only if it has that item.  Equal transactions are compared once.
+    """
+    baskets = stored(transactions.groupBy("items").agg(F.count(F.lit(1)).alias("__n")))
+    item_rows = (baskets.select(F.explode("items").alias("__item"), "__n").groupBy("__item").agg(F.sum("__n").alias("__rows")))
+    rarest = F.min_by("__item", F.struct("__rows", "__item"))
+    index = (itemsets.select("items").distinct().select("items", F.explode("items").alias("__item"))
+             .join(item_rows, "__item", "left").groupBy("items").agg(rarest.alias("__item"), F.count("__rows").alias("__known"))
+             .where(F.col("__known") == F.size("items")).select(F.col("items").alias("__set"), "__item"))
+    met = baskets.select("items", "__n", F.explode("items").alias("__item")).join(sized_broadcast(index), "__item")
+    inside = F.size(F.array_except("__set", "items")) == 0
+    return met.where(inside).groupBy(F.col("__set").alias("items")).agg(F.sum("__n").alias("rows"))
+
+
+def check_rules(rules: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How rules fare on ``transactions`` they were not mined from.
+
+    Adds to antecedents, consequents, confidence and lift: ``held_rows`` with all antecedents,
+    ``held_confidence``, ``held_lift`` and ``holds``, whether that lift is 1 or more, tested on counts.
+    They are NULL where no row has the antecedents or, for the lift, the consequents.
+    """
+    rules = stored(rules.select("antecedents", "consequents", "confidence", "lift"))
+    both = F.array_sort(F.array_union("antecedents", "consequents"))
+    wanted = rules.select(F.explode(F.array("antecedents", "consequents", both)).alias("items"))
+    counts = stored(containing_rows(wanted, transactions))
+    total = transactions.agg(F.count(F.lit(1)).alias("__n"))
+    out = rules.withColumn("__both", both)
+    for side, rows in (("antecedents", "__a"), ("consequents", "__c"), ("__both", "__ac")):
+        out = out.join(counts.select(F.col("items").alias(side), F.col("rows").alias(rows)), side, "left").fillna({rows: 0})
+    a, c, ac = (F.col(x).cast("decimal(38,0)") for x in ("__a", "__c", "__ac"))
+    n = F.col("__n").cast("decimal(38,0)")
+    seen = (F.col("__a") > 0) & (F.col("__c") > 0)
+    return one_row_join(out, total).select(
+        "antecedents", "consequents", "confidence", "lift", F.col("__a").alias("held_rows"),
+        F.when(F.col("__a") > 0, F.col("__ac") / F.col("__a")).alias("held_confidence"),
+        F.when(seen, F.col("__ac").cast("double") * F.col("__n") / (F.col("__a").cast("double") * F.col("__c"))).alias("held_lift"),
+        F.when(seen, ac * n >= a * c).alias("holds"))
+
+
 def has_item_of(column: str, items: str = "consequents") -> F.Column:
     """True when an item of ``items`` belongs to ``column`` (matched on the name before '=')."""
     return F.exists(items, lambda x: F.substring_index(x, "=", 1) == F.lit(column))

@@ -65,6 +65,23 @@ def pair_target_rate(df: DataFrame, columns: Sequence[str], label: str, positive
         F.coalesce(F.col("__pos") / F.col("rows"), F.lit(0.0)).alias("satisfied_share"))
 
 
+def segment_rates(df: DataFrame, traits: Sequence[str], label: str, positive: str) -> DataFrame:
+    """Rows and positive share of every segment, for every subset of ``traits``.
+
+    Returns ``traits`` (the subset's names), one column per trait, rows, satisfied and satisfied_share.
+    A trait outside the subset is NULL, and so is a missing value inside it; ``traits`` tells them apart.
+    Rows are counted once by all traits; the subsets add up these counts.
+    """
+    finest = df.groupBy(*traits).agg(F.count(F.lit(1)).alias("__n"), F.count_if(F.col(label) == F.lit(positive)).alias("__k"))
+    cube = finest.cube(*traits).agg(F.sum("__n").alias("rows"), F.sum("__k").alias("satisfied"), F.grouping_id().alias("__left_out"))
+    # The first trait has the highest bit of the grouping id; a set bit means left out.
+    named = [F.when(F.getbit("__left_out", F.lit(len(traits) - 1 - i)) == 0, F.lit(t)) for i, t in enumerate(traits)]
+    # Without rows, the empty subset still has its total.
+    return cube.where("rows > 0").select(
+        F.array_compact(F.array(*named)).alias("traits"), *traits, "rows", "satisfied",
+        (F.col("satisfied") / F.col("rows")).alias("satisfied_share"))
+
+
 def _bin_columns(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Add ``__bin_<c>``: equal-width bin of each column over its whole-table range."""
     df = nan_to_null(df, columns)

@@ -10,8 +10,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.operators import association, profile, separability
+from surveylens.operators import association, features, profile, separability
 from surveylens.plans import tables
+from surveylens.plans.preparation import AGE_EDGES, AGE_GROUPS
 from surveylens.sources.survey import (
     DISCRETE,
     FEATURES,
@@ -392,3 +393,22 @@ WITH x AS (SELECT customer_type AS g, CAST(arrival_delay_in_minutes AS DOUBLE) A
 m AS (SELECT v, avg(v) OVER (PARTITION BY g) AS gm, avg(v) OVER () AS am FROM x)
 SELECT 'customer_type' AS col_a, 'arrival_delay_in_minutes' AS col_b,
        sqrt(sum((gm - am) ** 2) / nullif(sum((v - am) ** 2), 0)) AS eta, count(*) AS rows FROM m"""
+
+
+SEGMENT_TRAITS = ["gender", "customer_type", "age_group", "type_of_travel", "cabin_class"]
+
+
+def satisfaction_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Satisfied share of all passengers and of every combination of up to five traits."""
+    grouped = features.bin_fixed(tables.train(spark, folder), "age", AGE_EDGES, AGE_GROUPS, "age_group")
+    return separability.segment_rates(grouped, SEGMENT_TRAITS, LABEL, POSITIVE)
+
+
+SATISFACTION_BY_SEGMENT_SQL = f"""
+WITH grouped AS (SELECT *, CASE WHEN age > 0 AND age <= 18 THEN 'child' WHEN age > 18 AND age <= 65 THEN 'adult'
+                                WHEN age > 65 AND age <= 100 THEN 'elderly' END AS age_group FROM survey_train)
+SELECT list_filter([{", ".join(f"CASE WHEN grouping({t}) = 0 THEN '{t}' END" for t in SEGMENT_TRAITS)}],
+                   lambda x: x IS NOT NULL) AS traits,
+  {", ".join(SEGMENT_TRAITS)}, count(*) AS rows, count(*) FILTER (WHERE satisfaction = 'satisfied') AS satisfied,
+  count(*) FILTER (WHERE satisfaction = 'satisfied') / count(*) AS satisfied_share
+FROM grouped GROUP BY CUBE ({", ".join(SEGMENT_TRAITS)})"""

@@ -25,6 +25,7 @@ ALL_COLUMNS = SPLIT_SCHEMA.fieldNames()
 AGE_EDGES = [0, 18, 65, 100]
 AGE_GROUPS = ["child", "adult", "elderly"]
 DISTANCE_GROUPS = ["low", "medium", "high"]
+LEFT_OUT_OF_RULES = ["row_index", "id", "departure_delay_in_minutes", "arrival_delay_in_minutes"]
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
@@ -325,3 +326,46 @@ def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
 
 FILTER_EQUALS_SQL = """SELECT * FROM survey_train WHERE cabin_class = 'Eco' AND inflight_wifi_service = 2
 AND satisfaction = 'neutral or dissatisfied'"""
+
+
+# ------------------------------------------------------------------ loading for an analysis
+
+def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with the arrival delay in whole minutes and ratings as categories."""
+    return clean.cast_columns(tables.train(spark, folder), {"arrival_delay_in_minutes": "int", **{c: "string" for c in RATINGS}})
+
+
+WHOLE_ARRIVAL_DELAY_SQL = """CASE WHEN abs(arrival_delay_in_minutes) < 2147483648 AND NOT isnan(arrival_delay_in_minutes)
+  THEN CAST(trunc(arrival_delay_in_minutes) AS INTEGER) END"""
+
+CAST_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{WHOLE_ARRIVAL_DELAY_SQL} AS {c}" if c == "arrival_delay_in_minutes" else
+    f"CAST({c} AS VARCHAR) AS {c}" if c in RATINGS else c for c in ALL_COLUMNS) + " FROM survey_train"
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows without identifiers and delays, as rule mining takes them."""
+    return clean.drop_columns(tables.train(spark, folder), LEFT_OUT_OF_RULES)
+
+
+DROP_COLUMNS_SQL = f"SELECT * EXCLUDE ({', '.join(LEFT_OUT_OF_RULES)}) FROM survey_train"
+
+
+def features_and_label(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The training split's features, delays in whole minutes, and its label codes; both have ``row_index``."""
+    whole = clean.cast_columns(clean.drop_columns(tables.train(spark, folder), ["id"]), {"arrival_delay_in_minutes": "int"})
+    return features.split_features_label(whole, "row_index", FEATURES, LABEL)
+
+
+def split_features_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The two tables of ``features_and_label``, reunited."""
+    answers, labels = features_and_label(spark, folder)
+    return answers.join(labels, "row_index")
+
+
+SPLIT_FEATURES_LABEL_SQL = f"""
+WITH codes AS (SELECT satisfaction, row_number() OVER (ORDER BY count(*) DESC, satisfaction) - 1 AS code
+               FROM survey_train WHERE satisfaction IS NOT NULL GROUP BY satisfaction)
+SELECT row_index, {", ".join(f"{WHOLE_ARRIVAL_DELAY_SQL} AS {c}" if c == "arrival_delay_in_minutes" else c for c in FEATURES)},
+  CAST(code AS INTEGER) AS satisfaction_index
+FROM survey_train LEFT JOIN codes USING (satisfaction)"""

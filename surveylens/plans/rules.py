@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from surveylens.functions.columns import one_row_join
 from surveylens.operators import features, rules
 from surveylens.plans import tables
-from surveylens.plans.preparation import AGE_EDGES, AGE_GROUPS, DISTANCE_GROUPS
+from surveylens.plans.preparation import AGE_EDGES, AGE_GROUPS, DISTANCE_GROUPS, LEFT_OUT_OF_RULES
 from surveylens.session import job_dir
 from surveylens.sources.survey import KEYS, LABEL, SPLIT_SCHEMA, table_path
 
 MIN_SUPPORT = 0.35
-LEFT_OUT = {"row_index", "id", "departure_delay_in_minutes", "arrival_delay_in_minutes"}
 
 
 def _age_group() -> F.Column:
@@ -30,14 +29,18 @@ def _age_group() -> F.Column:
     return expr
 
 
-def transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """``row_index, id, items`` for every stored training row."""
+def transactions(spark: SparkSession, folder: str, split: str = "train") -> DataFrame:
+    """``row_index, id, items`` for every stored row of a split; distances are grouped by training tertiles."""
     df = tables.train(spark, folder)
     edges = features.equal_frequency_edges(df, "flight_distance", len(DISTANCE_GROUPS))
+    if split == "val":
+        # Distances beyond those of the training rows belong to the outer groups.
+        df, infinity = tables.val(spark, folder), F.lit(float("inf"))
+        edges = edges.select(F.concat(F.array(-infinity), F.slice("__edges", 2, len(DISTANCE_GROUPS) - 1), F.array(infinity)).alias("__edges"))
     df = one_row_join(df, edges)
     values = {}
     for f in SPLIT_SCHEMA.fields:
-        if f.name in LEFT_OUT:
+        if f.name in LEFT_OUT_OF_RULES:
             continue
         if f.name == "age":
             values["age"] = _age_group()
@@ -176,3 +179,29 @@ SELECT rank, array_to_string(list_sort(list_transform(antecedents, lambda x:
              array_to_string(list_sort(list_transform(consequents, lambda x:
                split_part(x, '=', 1) || ' = ' || substr(x, strpos(x, '=') + 1))), ', ') AS rule,
        support, confidence, lift FROM ranked"""
+
+
+def rules_holdout_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How the rules that predict satisfaction fare on validation rows."""
+    found = association_rules(spark, folder).where(rules.has_item_of(LABEL))
+    checked = rules.check_rules(found, transactions(spark, folder, "val"))
+    return checked.select("antecedents", "consequents", F.col("confidence").alias("train_confidence"),
+                          F.col("lift").alias("train_lift"), F.col("held_rows").alias("val_rows"),
+                          F.col("held_confidence").alias("val_confidence"), F.col("held_lift").alias("val_lift"), "holds")
+
+
+_VAL_TRANSACTIONS_SQL = (TO_TRANSACTIONS_SQL.replace("flight_distance >= lo AND ", "").replace(" AND flight_distance <= hi", "")
+                         .replace("FROM survey_train, e", "FROM survey_val, e"))
+
+RULES_HOLDOUT_CHECK_SQL = f"""WITH {_RULES_CTE},
+vt AS ({_VAL_TRANSACTIONS_SQL}),
+counted AS (SELECT antecedents, consequents, any_value(confidence) AS train_confidence, any_value(lift) AS train_lift,
+              count(*) FILTER (WHERE list_has_all(items, antecedents)) AS a,
+              count(*) FILTER (WHERE list_has_all(items, consequents)) AS c,
+              count(*) FILTER (WHERE list_has_all(items, antecedents) AND list_has_all(items, consequents)) AS ac,
+              count(*) AS n
+            FROM tr, vt GROUP BY antecedents, consequents)
+SELECT antecedents, consequents, train_confidence, train_lift, a AS val_rows,
+  CASE WHEN a > 0 THEN ac / a END AS val_confidence, CASE WHEN a > 0 AND c > 0 THEN ac * n / (a * c) END AS val_lift,
+  CASE WHEN a > 0 AND c > 0 THEN ac * n >= a * c END AS holds
+FROM counted"""

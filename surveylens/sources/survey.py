@@ -103,18 +103,32 @@ def read_splits(spark: SparkSession, paths: dict[str, str],
     return out
 
 
+WHOLE = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def parse_csv_lines(lines: DataFrame, schema: T.StructType = SPLIT_SCHEMA) -> DataFrame:
     """Lines of CSV files as ``record``, a struct of ``schema``; NULL for a broken line.
 
     ``lines`` has ``line`` and ``line_number``; line 1 of a file is its header and gives no row.
-    A line is broken if its fields are too few or too many, or if a number does not parse.
+    A line is broken if its fields are too few or too many, or if a number isn't written in plain
+    decimal or doesn't fit its type.  An empty field is NULL, but an empty text in quotes is a text.
     """
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    fields = ", ".join(f"{f.name} string" for f in schema.fields)
     parsed = F.from_csv("line", f"{fields}, __broken string", {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__broken", "escape": '"'})
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__broken", "escape": '"', "nullValue": "\0", "emptyValue": ""})
     rows = lines.where(F.col("line_number") > 1).withColumn("__row", parsed)
-    record = F.struct(*[F.col(f"__row.{f.name}") for f in schema.fields])
-    return rows.withColumn("record", F.when(F.col("__row.__broken").isNull(), record)).drop("__row")
+    is_broken, values = F.col("__row.__broken").isNotNull(), []
+    for f in schema.fields:
+        text = F.col(f"__row.{f.name}")
+        if not isinstance(f.dataType, T.StringType):
+            text = F.when(text != "", text)
+            plain = DECIMAL if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else WHOLE
+            value = F.when(text.rlike(plain), text.try_cast(f.dataType))
+            is_broken = is_broken | (text.isNotNull() & value.isNull())
+            text = value
+        values.append(text.alias(f.name))
+    return rows.withColumn("record", F.when(~is_broken, F.struct(*values))).drop("__row")
 
 
 def ingest_splits(spark: SparkSession, paths: dict[str, str], output: str) -> DataFrame:
