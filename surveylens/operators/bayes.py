@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from surveylens.functions.columns import nan_to_null, spread
 from surveylens.session import stored
+from surveylens.sources import storage
 
 DEFAULT_FLOOR = 1e-6
 # Largest number of values of one feature scored through a literal map in the plan.
@@ -153,9 +154,13 @@ def fit_naive_bayes(prepared: DataFrame, features: Sequence[str], label: str,
     The fitted tables are checkpointed to the shared folder, so scoring reads
     the small model instead of recounting the training rows.
     """
-    likelihoods = stored(value_counts(prepared, features, label))
-    classes = [(r[label], r["rows"], r["log_prior"])
-               for r in class_counts(prepared, label).collect()]
+    return model_of_counts(stored(value_counts(prepared, features, label)), class_counts(prepared, label), features, label, floor)
+
+
+def model_of_counts(likelihoods: DataFrame, priors: DataFrame, features: Sequence[str], label: str,
+                    floor: float = DEFAULT_FLOOR) -> NaiveBayesModel:
+    """The model of counted values (``value_counts``) and classes (``class_counts``)."""
+    classes = [(r[label], r["rows"], r["log_prior"]) for r in priors.orderBy(label).collect()]
     lookup = stored(per_class_table(likelihoods, label, [c for c, _, _ in classes]))
     sizes = {r["feature"]: r["n"] for r in
              lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -168,6 +173,34 @@ def fit_naive_bayes(prepared: DataFrame, features: Sequence[str], label: str,
                            floor)
 
 
+def save_model(model: NaiveBayesModel, path: str) -> None:
+    """Write a model to the folder ``path``; it counts as saved once all of it is there."""
+    spark = model.likelihoods.sparkSession
+    priors = spark.createDataFrame(model.classes, f"{model.label} string, rows long, log_prior double")
+    for name, part in (("likelihoods", model.likelihoods), ("priors", priors)):
+        storage.replace(part, part.write, f"{path}/{name}")
+    storage.make_dir(spark, f"{path}/_saved")
+
+
+def load_model(spark: SparkSession, path: str, features: Sequence[str], label: str) -> NaiveBayesModel | None:
+    """The model saved in ``path``; None if there is none."""
+    if not storage.exists(spark, f"{path}/_saved"):
+        return None
+    return model_of_counts(spark.read.parquet(f"{path}/likelihoods"), spark.read.parquet(f"{path}/priors"), features, label)
+
+
+def refreshed_counts(likelihoods: DataFrame, changes: DataFrame, label: str) -> DataFrame:
+    """A model's value counts with the ``changes`` (label, feature, value, rows) of newer rows.
+
+    A NULL feature stands for the rows of the class.  Values that no row has any more are left out.
+    """
+    values = likelihoods.select(label, "feature", "value", "rows").unionByName(changes)
+    counts = values.groupBy(label, "feature", "value").agg(F.sum("rows").alias("rows"))
+    classes = counts.where(F.col("feature").isNull()).select(label, F.col("rows").alias("__class_rows"))
+    return counts.where(F.col("feature").isNotNull() & (F.col("rows") > 0)).join(F.broadcast(classes), label).select(
+        label, "feature", "value", "rows", F.log(F.col("rows") / F.col("__class_rows")).alias("log_likelihood"))
+
+
 def feature_posterior(prepared: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """P(class | one feature value) by Bayes' rule; 0 where the value is absent from a class.
 

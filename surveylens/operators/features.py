@@ -17,11 +17,12 @@ from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import FLOATING, nan_to_null, one_row_join, sized_broadcast
 from surveylens.functions.ranks import column_quantiles
+from surveylens.sources import storage
 
 DECILES = [i / 10 for i in range(11)]
 
@@ -139,6 +140,20 @@ class QuantileBucketizerModel(Model, HasInputCols, HasOutputCols):
         return that
 
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the edges to the folder ``path``."""
+        rows = list(zip(self.getInputCols(), self.getOutputCols(), self.edges))
+        df = spark.createDataFrame(rows, "input string, output string, edges array<double>")
+        storage.replace(df, df.coalesce(1).write, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QuantileBucketizerModel":
+        rows = spark.read.parquet(path).collect()
+        model = cls(inputCols=[r["input"] for r in rows], outputCols=[r["output"] for r in rows])
+        model.edges = [list(r["edges"]) for r in rows]
+        return model
+
+
 # --------------------------------------------------------------------------- standardisation
 
 class Standardizer(Estimator, HasInputCols, HasOutputCols):

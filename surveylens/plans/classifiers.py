@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from surveylens.operators import bayes, clean, features, models
 from surveylens.plans import tables
+from surveylens.session import job_dir
 from surveylens.sources.survey import (
     FEATURES,
     KEYS,
@@ -21,6 +22,7 @@ from surveylens.sources.survey import (
     NUMERICAL,
     POSITIVE,
     TEXT,
+    table_path,
 )
 
 SCORE_NAMES = {POSITIVE: "score_satisfied", NEGATIVE: "score_dissatisfied"}
@@ -49,6 +51,21 @@ def naive_bayes_model(spark: SparkSession, folder: str):
     return bucketizer, model, prepared
 
 
+def saved_naive_bayes(spark: SparkSession, folder: str):
+    """(bucketizer, model) of the training split, fitted once and read back from then on.
+
+    They lie in a folder named for the training file, its size and its time, so that new training
+    rows get a model of their own.
+    """
+    path = job_dir(spark, "naive_bayes", table_path(folder, "survey_train"))
+    model = bayes.load_model(spark, f"{path}/model", FEATURES, LABEL)
+    if model is None:
+        bucketizer, model, _ = naive_bayes_model(spark, folder)
+        bucketizer.save(spark, f"{path}/edges")
+        bayes.save_model(model, f"{path}/model")
+    return features.QuantileBucketizerModel.load(spark, f"{path}/edges"), model
+
+
 def nb_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Log prior of each class over the prepared training rows."""
     _, prepared = nb_preparation(spark, folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylens.operators import bayes, clean
+from surveylens.operators import bayes
 from surveylens.plans import classifiers, tables
 from surveylens.session import job_dir
 from surveylens.sources.survey import FEATURES, FEED_SCHEMA, LABEL, POSITIVE, RATINGS, table_path
@@ -122,7 +122,7 @@ GROUP BY channel"""
 
 def feed_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes predictions for arriving records that skipped the satisfaction question."""
-    bucketizer, model, _ = classifiers.naive_bayes_model(spark, folder)
+    bucketizer, model = classifiers.saved_naive_bayes(spark, folder)
 
     def score(batch: DataFrame) -> DataFrame:
         scored = model.transform(classifiers.bucketed(bucketizer, batch), classifiers.SCORE_NAMES)
@@ -139,11 +139,16 @@ def feed_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_nb_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes counts over training rows plus complete current feed responses."""
-    bucketizer, prepared = classifiers.nb_preparation(spark, folder)
-    current = clean.drop_missing(current_versions(spark, folder), [*FEATURES, LABEL])
-    fresh = classifiers.bucketed(bucketizer, current).select(*FEATURES, LABEL)
-    counted = prepared.select(*FEATURES, LABEL).unionByName(fresh)
-    return bayes.value_counts(counted, FEATURES, LABEL)
+    bucketizer, model = classifiers.saved_naive_bayes(spark, folder)
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return classifiers.bucketed(bucketizer, rows)
+
+    base = job_dir(spark, "feed_counts", _source(folder), table_path(folder, "survey_train"))
+    feed.count_values(spark, _source(folder), f"{base}/table", f"{base}/checkpoint", prepare, FEATURES, LABEL)
+    classes = spark.createDataFrame([(c, None, None, n) for c, n, _ in model.classes], feed.COUNTS.format(label=LABEL))
+    changes = feed.read_counts(spark, f"{base}/table", LABEL).unionByName(classes)
+    return bayes.refreshed_counts(model.likelihoods, changes, LABEL)
 
 
 

@@ -54,6 +54,11 @@ def claim(spark: SparkSession, path: str) -> None:
     make_dir(spark, beside)
 
 
+def is_whole(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of this library to ``path`` came to its end."""
+    return exists(spark, f"{path.rstrip('/')}/{MARKER}")
+
+
 def mark(spark: SparkSession, path: str) -> None:
     make_dir(spark, f"{path.rstrip('/')}/{MARKER}")
 

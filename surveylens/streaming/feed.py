@@ -1,6 +1,6 @@
 """Structured Streaming over the live response feed.
 
-Three stream jobs keep tables current as files arrive; their progress lives
+Four stream jobs keep tables current as files arrive; their progress lives
 in checkpoint folders, so a restart neither skips nor repeats input:
 
 - ``deduplicate``: each submitted version (response_id, submitted_at) once,
@@ -13,6 +13,8 @@ in checkpoint folders, so a restart neither skips nor repeats input:
   loses nothing and a replayed batch gives the same result.
 - ``score_unanswered``: records that skipped the label, scored by a model
   fitted once on the training split, appended per batch.
+- ``count_values``: how often each answer occurs per label, over current
+  versions.  Edits change the counts by their difference.
 
 Aggregates over current versions (hourly counts, daily means, per-flight
 rates) cannot be append-only, because an edit moves a response from one
@@ -22,12 +24,16 @@ the stream keeps up to date.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from surveylens.functions.columns import nan_to_null
 from surveylens.functions.timeparts import utc_date, utc_hour_start, utc_week_start
 from surveylens.sources import storage
 from surveylens.sources.survey import FEED_SCHEMA, feed_stream
@@ -36,6 +42,7 @@ RECORD_KEY = ["response_id", "submitted_at"]
 RESPONSE_KEY = "response_id"
 VERSION = "submitted_at"
 GENERATION = "generation-"
+BATCH = "totals-"
 
 
 def latest_versions(df: DataFrame, key: str = RESPONSE_KEY, version: str = VERSION) -> DataFrame:
@@ -156,6 +163,70 @@ def score_unanswered(spark: SparkSession, source: str, output: str, checkpoint:
     return q
 
 
+# --------------------------------------------------------------------------- value counts
+
+COUNTS = "{label} string, feature string, value string, rows long"
+
+
+def _replaced(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take back the answers of a response's former version and add those of its newest one."""
+    version, answers = state.get if state.exists else (None, None)
+    newest = version, answers
+    for batch in batches:
+        for found in zip(batch["version"].tolist(), batch["answers"].tolist()):
+            if newest[0] is None or found[0] > newest[0]:
+                newest = found
+    if newest[0] != version:
+        state.update(newest)
+        changes = [(a, n) for a, n in ((answers, -1), (newest[1], 1)) if a is not None]
+        yield pd.DataFrame(changes, columns=["answers", "rows"])
+
+
+def count_values(spark: SparkSession, source: str, table: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame],
+                 features: Sequence[str], label: str, max_files_per_trigger: int | None = None,
+                 once: bool = True) -> StreamingQuery:
+    """Keep counts of every feature value per label over the current versions of complete responses.
+
+    The state holds each response's newest answers, so that an edit takes back what its former version
+    added and a batch costs its own size.  ``prepare`` turns rows into the values to count.  Every
+    batch writes the totals so far to a folder of its own, from those of the batch before; a repeated
+    batch writes the same again.  Former totals stay on storage.
+    """
+    rows = prepare(nan_to_null(feed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger), features))
+    columns = [label, *features]
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    answers = F.when(complete, F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])))
+    changes = (rows.select(RESPONSE_KEY, F.unix_micros(VERSION).alias("version"), answers.alias("answers"))
+               .groupBy(RESPONSE_KEY).applyInPandasWithState(
+                   _replaced, "answers string, rows long", "version long, answers string", "update", "NoTimeout"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        given = batch.select(F.from_json("answers", "map<string,string>").alias("__given"), "rows")
+        # The label's own entry counts the rows of the class.
+        values = given.select(F.col("__given")[label].alias(label), F.explode("__given").alias("feature", "value"), "rows").select(
+            label, F.when(F.col("feature") != label, F.col("feature")).alias("feature"),
+            F.when(F.col("feature") != label, F.col("value")).alias("value"), "rows")
+        before = read_counts(batch.sparkSession, table, label, batch_id)
+        totals = before.unionByName(values).groupBy(label, "feature", "value").agg(F.sum("rows").alias("rows"))
+        storage.replace(totals, totals.coalesce(1).write, f"{table}/{BATCH}{batch_id}")
+
+    writer = changes.writeStream.foreachBatch(each).outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer
+    q = writer.start()
+    if once:
+        _run(q)
+    return q
+
+
+def read_counts(spark: SparkSession, table: str, label: str, before: int | None = None) -> DataFrame:
+    """The newest totals of ``count_values``, or those before a batch; no rows if there are none."""
+    found = storage.names(spark, table) if storage.exists(spark, table) else []
+    done = [int(n.removeprefix(BATCH)) for n in found if n.startswith(BATCH) and storage.is_whole(spark, f"{table}/{n}")]
+    last = max((n for n in done if before is None or n < before), default=None)
+    schema = COUNTS.format(label=label)
+    return spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(f"{table}/{BATCH}{last}")
+
+
 # --------------------------------------------------------------------------- aggregates
 
 def hourly_counts(current: DataFrame, label: str) -> DataFrame:

@@ -132,3 +132,45 @@ def test_a_crash_loses_no_response(spark, odd_dir, arriving, monkeypatch, step):
             feed.keep_current(spark, landing, table, ck, compact_every=1)
     feed.keep_current(spark, landing, table, ck, compact_every=1)
     assert_same(feed.read_current(spark, table), duck(odd_dir, feed_jobs.FEED_UPSERT_RESPONSES_SQL))
+
+
+def test_counts_follow_edits_restarts_and_crashes(spark, odd_dir, arriving, monkeypatch):
+    """The job dies right after a batch was written; its restart repeats the batch, and later batches hold edits."""
+    scratch, parts, names = arriving
+    landing, counted = os.path.join(scratch, "landing_counts"), ["gender", "seat_comfort", "arrival_delay_in_minutes"]
+    table, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "counts_ck")
+
+    def run(**options):
+        feed.count_values(spark, landing, table, ck, lambda rows: rows, counted, "satisfaction", **options)
+
+    _land(parts, names[:2], landing)
+    run(max_files_per_trigger=1)
+    _land(parts, names[2:4], landing)
+    whole = feed.storage.replace
+
+    def dies(*args, **options):
+        whole(*args, **options)
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(feed.storage, "replace", dies)
+        with pytest.raises(Exception, match="made up"):
+            run()
+    _land(parts, names[4:], landing)
+    run(max_files_per_trigger=1)
+    run()
+    got = feed.read_counts(spark, table, "satisfaction").where("rows <> 0 AND feature IS DISTINCT FROM 'arrival_delay_in_minutes'")
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in ["satisfaction", *counted]) + " AND NOT isnan(arrival_delay_in_minutes)"
+    each = "\nUNION ALL\n".join(f"SELECT satisfaction, {f} AS feature, {v} AS value, count(*) AS rows FROM current WHERE {complete} GROUP BY ALL"
+                                for f, v in [("NULL", "NULL"), ("'gender'", "gender"), ("'seat_comfort'", "CAST(seat_comfort AS VARCHAR)")])
+    assert_same(got, duck(odd_dir, f"WITH {feed_jobs.CURRENT_SQL}\n{each}"))
+
+
+def test_a_saved_model_is_not_fitted_again(spark, small_dir, monkeypatch):
+    from surveylens.plans import classifiers
+
+    first = classifiers.saved_naive_bayes(spark, small_dir)
+    monkeypatch.setattr(classifiers, "naive_bayes_model", None)
+    bucketizer, model = classifiers.saved_naive_bayes(spark, small_dir)
+    assert bucketizer.edges == first[0].edges and model.classes == first[1].classes
+    assert model.small_features == first[1].small_features
