@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from surveylens.operators import features, models
 from surveylens.plans import classifiers, profiling
 
 
@@ -58,3 +59,35 @@ def test_grid_search_chooses_the_best_mean_auc(spark, small_dir):
 def test_auc_is_between_half_and_one(spark, small_dir):
     for r in classifiers.roc_auc(spark, small_dir).collect():
         assert 0.5 < r.auc <= 1.0 and r.positives > 0 and r.negatives > 0
+
+
+def test_forest_does_not_depend_on_partitions(spark, small_dir):
+    train, _ = classifiers._complete_splits(spark, small_dir)
+    forests = [models.fit_forest(train.repartition(n), classifiers._stages("bucketed"), "satisfaction", "satisfied", num_trees=3, max_depth=5)
+               for n in (1, 7)]
+    assert forests[0].stages[-1].toDebugString.split("\n")[1:] == forests[1].stages[-1].toDebugString.split("\n")[1:]
+
+
+def test_preparation_is_fitted_once_in_a_fold(spark, small_dir, monkeypatch):
+    fits, fit = [], features.QuantileBucketizer._fit
+    monkeypatch.setattr(features.QuantileBucketizer, "_fit", lambda self, df: fits.append(df.count()) or fit(self, df))
+    train, val = classifiers._complete_splits(spark, small_dir)
+    rows = models.svc_grid_search(spark, train, val, classifiers._stages("bucketed"), "satisfaction", "satisfied", "row_index",
+                                  folds=3, reg_params=(0.1, 0.01), max_iters=(2, 4)).collect()
+    n = train.count()
+    assert len(fits) == 4 and fits[-1] == n and sum(fits[:3]) == 2 * n
+    assert len(rows) == 4 and sum(r.chosen for r in rows) == 1 and all(0.5 < r.mean_auc <= 1 for r in rows)
+
+
+def test_both_preparations_are_searched(spark, small_dir, monkeypatch):
+    searched = []
+
+    def search(spark, train, val, stages, *names, fold_key):
+        searched.append((train.count(), stages[-1].getInputCols(), fold_key))
+        return spark.createDataFrame([(0.1, 10, 0.9, True, 0.8)], models.GRID_SCHEMA)
+
+    monkeypatch.setattr(models, "svc_grid_search", search)
+    got = classifiers.compare_preprocessing(spark, small_dir).collect()
+    assert sorted(r.preprocessing for r in got) == ["bucketed", "scaled"]
+    assert searched[0][0] == searched[1][0] and {s[2] for s in searched} == {"row_index"}
+    assert "age_scaled" in searched[0][1] and "age_bucket" in searched[1][1]
