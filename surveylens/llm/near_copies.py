@@ -29,6 +29,7 @@ from surveylens.session import stored
 
 TURNS = 2
 FRAGMENT_BITS = 3
+ONE_PARTITION = 200_000
 _MARK_BITS = 24
 
 
@@ -112,22 +113,45 @@ def set_fragments(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
     return docs.select("row_key", "text").mapInArrow(cut, "set_key long, fragment int, ngrams array<long>")
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """Store a table of a few numbers a row; up to 200,000 rows lie in one partition.
+
+    Joins and groupings of such tables need no exchange, so the many short steps over links stay
+    cheap however many partitions the session sets.
+    """
+    kept = stored(df)
+    return stored(kept.coalesce(1)) if kept.rdd.getNumPartitions() > 1 and kept.count() <= ONE_PARTITION else kept
+
+
 def components(links: DataFrame) -> DataFrame:
     """(key, group) for every key in the links (a, b); a group is named after its smallest key."""
-    edges = stored(links.select("a", "b").union(links.select("b", "a")))
-    groups = stored(edges.groupBy(F.col("a").alias("key")).agg(F.least("a", F.min("b")).alias("group")))
+    edges = packed(links.select("a", "b").union(links.select("b", "a")).distinct())
+    groups = packed(edges.groupBy(F.col("a").alias("key")).agg(F.least("a", F.min("b")).alias("group")))
     while True:
         near = edges.join(groups, edges["b"] == groups["key"]).groupBy(F.col("a").alias("key")).agg(F.min("group").alias("near"))
         lower = groups.join(near, "key").select("key", F.col("group").alias("old"), F.least("group", "near").alias("group"))
         # Take over the group that the named key itself is in by now.
         of_name = lower.select(F.col("key").alias("group"), F.col("group").alias("further"))
         lower = lower.join(of_name, "group").select("key", "old", F.least("group", "further").alias("group"))
-        moved = stored(lower)
+        moved = packed(lower)
         groups = moved.drop("old")
         if moved.filter("group <> old").isEmpty():
             return groups
 
 
+def joined_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups (key, group) after further links: only groups that a link joins are looked at again."""
+    if groups is None:
+        return components(links)
+    for end in ("a", "b"):
+        named = groups.select(F.col("key").alias(end), F.col("group").alias("of_end"))
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("of_end", end)).drop("of_end")
+    merged = components(links.filter("a <> b")).select(F.col("key").alias("group"), F.col("group").alias("merged"))
+    known = groups.join(merged, "group", "left").select("key", F.coalesce("merged", "group").alias("group"))
+    new = merged.select(F.col("group").alias("key"), F.col("merged").alias("group")).join(groups, "key", "left_anti")
+    return packed(known.union(new))
+
+
 def similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
@@ -174,7 +198,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         return (parts.groupBy("a", "b", "n", "m").agg(F.sum("shared").alias("shared"))
                 .filter(similar(F.col("shared"), F.col("n"), F.col("m"), percent)).select("a", "b"))
 
-    links = checked = None
+    groups = checked = None
     grouped = listed.withColumn("group", F.col("set_key"))
     for turn in range(TURNS + 1):
         # Only n-grams that two groups have can join groups.
@@ -195,17 +219,15 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             F.when(F.col("x.set_key") < F.col("y.set_key"), F.col("y.n")).otherwise(F.col("x.n")).alias("m")).distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = stored(pairs)
+        pairs = packed(pairs)
         checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
-        pairs = stored(promising(pairs))
+        pairs = packed(promising(pairs))
         if pairs.isEmpty():
             continue
-        found = stored(overlapping(pairs))
-        links = found if links is None else links.union(found)
-        groups = components(links)
+        groups = joined_groups(groups, packed(overlapping(pairs)))
         grouped = listed.join(groups, listed["set_key"] == groups["key"], "left").select(
             listed["*"], F.coalesce("group", "set_key").alias("group"))
-    if links is None:
+    if groups is None:
         named = rows.select("doc_id", "row_key", "n", F.col("set_key").alias("group"))
     else:
         named = rows.join(groups, rows["set_key"] == groups["key"], "left").select(
