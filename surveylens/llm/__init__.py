@@ -2,7 +2,7 @@
 
 Each module holds one operator over DataFrames of documents or web pages and
 the job ``(spark, folder) -> DataFrame`` that applies it to the tables
-``documents``, ``pages``, ``benchmark`` and ``labels`` of a folder.
+``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` of a folder.
 """
 
 import sys
