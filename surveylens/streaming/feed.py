@@ -168,20 +168,6 @@ def score_unanswered(spark: SparkSession, source: str, output: str, checkpoint:
 COUNTS = "{label} string, feature string, value string, rows long"
 
 
-def _replaced(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back the answers of a response's former version and add those of its newest one."""
-    version, answers = state.get if state.exists else (None, None)
-    newest = version, answers
-    for batch in batches:
-        for found in zip(batch["version"].tolist(), batch["answers"].tolist()):
-            if newest[0] is None or found[0] > newest[0]:
-                newest = found
-    if newest[0] != version:
-        state.update(newest)
-        changes = [(a, n) for a, n in ((answers, -1), (newest[1], 1)) if a is not None]
-        yield pd.DataFrame(changes, columns=["answers", "rows"])
-
-
 def count_values(spark: SparkSession, source: str, table: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame],
                  features: Sequence[str], label: str, max_files_per_trigger: int | None = None,
                  once: bool = True) -> StreamingQuery:
@@ -192,13 +178,26 @@ def count_values(spark: SparkSession, source: str, table: str, checkpoint: str,
     batch writes the totals so far to a folder of its own, from those of the batch before; a repeated
     batch writes the same again.  Former totals stay on storage.
     """
+    def replaced(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Take back the answers of a response's former version and add those of its newest one."""
+        version, answers = state.get if state.exists else (None, None)
+        newest = version, answers
+        for batch in batches:
+            for found in zip(batch["version"].tolist(), batch["answers"].tolist()):
+                if newest[0] is None or found[0] > newest[0]:
+                    newest = found
+        if newest[0] != version:
+            state.update(newest)
+            changes = [(a, n) for a, n in ((answers, -1), (newest[1], 1)) if a is not None]
+            yield pd.DataFrame(changes, columns=["answers", "rows"])
+
     rows = prepare(nan_to_null(feed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger), features))
     columns = [label, *features]
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
     answers = F.when(complete, F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])))
     changes = (rows.select(RESPONSE_KEY, F.unix_micros(VERSION).alias("version"), answers.alias("answers"))
                .groupBy(RESPONSE_KEY).applyInPandasWithState(
-                   _replaced, "answers string, rows long", "version long, answers string", "update", "NoTimeout"))
+                   replaced, "answers string, rows long", "version long, answers string", "update", "NoTimeout"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         given = batch.select(F.from_json("answers", "map<string,string>").alias("__given"), "rows")
