@@ -228,6 +228,31 @@ def test_headline_outside_of_the_text_is_kept():
     assert main_text.main_text(page) == "\n".join(["Title", "Lead", long.strip(), long.strip()])
 
 
+STORY = "<p>" + "Long text of the story goes on and on. " * 6 + "</p>"
+MENU = "".join(f"<li><a href=/{i}>Item {i}</a></li>" for i in range(8))
+
+
+@pytest.mark.parametrize(("page", "lines"), [
+    (f"<html><head><title>t</title><body><h1>Title</h1>{STORY}", ["Title", STORY]),
+    (f"<body><form><input><nav>Menu</nav><h1>Title</h1>{STORY}{STORY}</form>", ["Title", STORY, STORY]),
+    (f"<article>{STORY}<form><p>Get our letter</p><label>Mail</label><input></form><p>End.</article>", [STORY, "End."]),
+    (f"<div>{STORY}<section id=related-work><h2>Work</h2>{STORY}</section><h2 id=social-policy>Policy</h2><p>End.</div>",
+     [STORY, "Work", STORY, "Policy", "End."]),
+    (f"<div class=a><ul>{MENU}</ul></div><div class=b><h1>Title</h1>{STORY}<p>Short.</p>{STORY}</div><div class=c>(c) We</div>",
+     ["Title", STORY, "Short.", STORY]),
+    (f"<article>{STORY}</article><div class='comments-area'>{STORY * 5}</div>", [STORY]),
+])
+def test_whole_article_of_any_page(page, lines):
+    assert main_text.main_text(page).split("\n") == [re.sub("</?p>", "", line).strip() for line in lines]
+
+
+def test_text_to_tag_ratio_chooses_the_text(monkeypatch):
+    page = f"<div class=a><ul>{MENU}</ul></div><div class=b>{STORY}{STORY}</div>"
+    found = main_text.main_text(page)
+    monkeypatch.setattr(main_text, "dense_text", lambda blocks, sigma: np.ones(len(blocks)))
+    assert "Item" not in found and "Item 7" in main_text.main_text(page)
+
+
 def test_rules_learn_what_is_bad(spark):
     rnd = random.Random(8)
     texts = [" ".join(w + ("$$$" if i % 4 == 0 else "") for w in prose(rnd, 60)) for i in range(400)]
