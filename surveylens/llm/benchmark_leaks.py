@@ -6,7 +6,8 @@ tossed for that word and step says.  After an edit, the walks of two similar
 sequences fall into step again, so most of what they write agrees.  Sampling
 a few of the written words gives keys that similar windows share with good
 odds; several walks and every start within an item raise them.  Windows of an
-item's size around equal keys are then compared exactly.
+item's size around equal keys are then compared exactly.  Items of a few words
+are looked for as they are.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from surveylens.llm.text import read
-from surveylens.llm.word_hashes import PLAIN_WORDS, slices, word_hashes
+from surveylens.llm.word_hashes import PLAIN_WORDS, shingles, slices, word_hashes
 
 STEPS = 16
-#: Which of the words written by each walk its key is made of.
-SAMPLED = ((0, 2, 4, 6, 8, 11), (0, 1, 3, 5, 8, 10), (0, 3, 5, 7, 9, 12))
+#: Which of the words written by each walk its key is made of.  The last walk is for short items only.
+SAMPLED = ((0, 2, 4, 6, 8, 11), (0, 1, 3, 5, 8, 10), (0, 3, 5, 7, 9, 12), (0, 1, 2, 3, 5))
+SHORT_ITEM_WORDS = 12
 LEAST_SIMILARITY = 0.8
-LEAST_ITEM_WORDS = 8
+#: Items of fewer words are found as exact word sequences only: one edit would be over a fifth of five words
+#: or fewer, and leaves too little of six or seven to tell a leak from chance.
+LEAST_EDITED_WORDS = 8
 BLOCK_ITEMS = 20_000
 _FILTER_BITS = 18
 
@@ -80,8 +84,13 @@ class Items:
         words, begins = word_hashes(pa.array(texts, pa.string()), PLAIN_WORDS)
         self.ids, self.words = ids, [words[a:b] for a, b in zip(begins, begins[1:], strict=False)]
         keys, owner, place = [], [], []
+        self.exact: dict[int, dict[int, list[int]]] = {}  # items by number of words and hash
+        self.walks = len(SAMPLED) - all(len(item) >= SHORT_ITEM_WORDS for item in self.words)
         for i, item in enumerate(self.words):
-            for walk in range(len(SAMPLED) if len(item) >= LEAST_ITEM_WORDS else 0):
+            if 0 < len(item) < LEAST_EDITED_WORDS:
+                self.exact.setdefault(len(item), {}).setdefault(int(shingles(item, len(item))[0]), []).append(i)
+                continue
+            for walk in range(len(SAMPLED) - (len(item) >= SHORT_ITEM_WORDS) if len(item) else 0):
                 starts, key, taken = walk_keys(np.append(item, np.uint64(0)), walk, np.arange(len(item)))
                 inside = taken < len(item)
                 keys.append(key[inside])
@@ -93,10 +102,22 @@ class Items:
         self.keys, self.owner, self.place = self.keys[order], self.owner[order], self.place[order]
         self.word_seen, self.key_seen = _marks(words), _marks(self.keys)
 
+    def exact_leaks(self, words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first place of each item of a few words in each text."""
+        for n, by_hash in self.exact.items():
+            keys, seen = shingles(words, n), set()
+            for start in np.flatnonzero(np.isin(keys, np.array(list(by_hash), np.uint64))).tolist():
+                text = int(np.searchsorted(begins, start, "right")) - 1
+                at, key = start - int(begins[text]), int(keys[start])
+                if start + n <= begins[text + 1] and (text, key) not in seen:
+                    seen.add((text, key))
+                    yield from ((text, i, 0, at, at + n) for i in by_hash[key])
+
     def leaks(self, words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, edits, start, end) of the closest stretch for each item that a text holds."""
+        yield from self.exact_leaks(words, begins)
         known, near = _marked(self.word_seen, words), defaultdict(set)
-        for walk in range(len(SAMPLED) if len(words) else 0):
+        for walk in range(self.walks if len(words) else 0):
             for begin in range(0, len(words), 1 << 17):
                 starts, key, _ = walk_keys(words, walk, np.arange(begin, min(len(words), begin + (1 << 17))), known)
                 hit = np.flatnonzero(_marked(self.key_seen, key))
@@ -138,8 +159,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it holds: the closest stretch of its text.
 
     Words are runs of letters and digits, with A to Z as a to z; ``similarity`` is 1 less the
-    edits for each word of the item, 0.8 or more.  Items under 8 words are not looked for, as they
-    turn up by chance.  ``first_word`` and ``n_words`` place the stretch.  Each block of 20,000 items
+    edits for each word of the item, 0.8 or more.  Items under 8 words are found as exact word
+    sequences; filter by ``n_words`` where one or two words may turn up by chance.  Items without a
+    word are never found.  ``first_word`` and ``n_words`` place the stretch.  Each block of 20,000 items
     goes to the tasks as a whole and meets every document, so a benchmark may be of any size.
     """
     spark, out, block = docs.sparkSession, None, []

@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylens.llm.text import n_words, read
+from surveylens.llm.text import free_name, n_words, read
 from surveylens.session import stored
 
 LEVELS = 4
 LEVEL_BITS = 10
 SENT_WHOLE = 100_000  # a table of so many sources at most is sent to every executor
-ADDED = ("size", "source_size", "target", "copies", "number")
+ADDED = ("size", "source_size", "target", "copies")
 
 
 def source_targets(totals: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
@@ -86,9 +86,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     table gives an empty result.  Columns of ``docs`` named like those added are left out.
     """
     docs = docs.drop(*ADDED)
+    place = free_name(docs, "number")
     number = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - LEVELS * LEVEL_BITS)
-    sized = docs.select("*", n_words(F.col("text")).alias("size"), number.alias("number"))
-    narrow = stored(sized.select("source", "number", "size"))
+    sized = docs.select("*", n_words(F.col("text")).alias("size"), number.alias(place))
+    narrow = stored(sized.select("source", F.col(place).alias("number"), "size"))
     totals = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
@@ -100,7 +101,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         "t.*", F.coalesce("c.threshold", F.lit(0)).alias("threshold")))
     if plan.count() <= SENT_WHOLE:
         plan = F.broadcast(plan)
-    again = (F.col("d.number") < F.col("p.threshold")).cast("int")
+    again = (F.col(f"d.{place}") < F.col("p.threshold")).cast("int")
     return sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
         *[f"d.`{c}`" for c in docs.columns], "d.size", "p.source_size", "p.target",
         (F.col("p.whole") + again).cast("int").alias("copies"))

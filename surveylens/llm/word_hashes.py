@@ -34,6 +34,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def _table(parts: bytes) -> np.ndarray:
     """What each byte counts as: 0 where it parts words, A to Z as a to z."""
     out = np.arange(256, dtype=np.uint8)
+    out[0] = 255  # a character like others; no UTF-8 text holds this byte
     out[65:91] += 32
     out[np.frombuffer(parts, np.uint8)] = 0
     return out

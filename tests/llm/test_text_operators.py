@@ -53,10 +53,64 @@ def test_later_copies_of_runs_go(spark):
 
 def test_later_copies_of_short_lines_go(spark):
     texts = ["one\nall rights reserved", "two\nall rights reserved\nthree", "four\nall rights reserved", "all rights reserved"]
-    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts), common_places=4).collect()}
     assert got == {0: texts[0], 1: "two\nthree", 2: "four", 3: ""}
 
 
+def test_code_stays_whole(spark):
+    texts = ["def f(x):\n    if x:\n        return 1", "def g(x):\n    if x:\n        return 2"]
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert got == dict(enumerate(texts))
+
+
+def brute_lines(texts, least_words, common_places):
+    """Delete line by line, by trying all earlier places for the longest equal run."""
+    lines, out = [t.split("\n") for t in texts], []
+    places = [(t, i) for t, own in enumerate(lines) for i in range(len(own))]
+    for t, own in enumerate(lines):
+        reach = []
+        for i in range(len(own)):
+            longest = 0
+            for u, j in places[:places.index((t, i))]:
+                n = 0
+                while i + n < len(own) and j + n < len(lines[u]) and own[i + n] == lines[u][j + n]:
+                    n += 1
+                longest = max(longest, n)
+            reach.append(longest)
+        gone, i = set(), 0
+        while i < len(own):
+            end = i + reach[i]
+            k = i
+            while k < end:
+                end = max(end, k + reach[k])
+                k += 1
+            run = range(i, end)
+            if sum(len(own[k].split()) for k in run) >= least_words:
+                gone |= {*run}
+            gone |= {k for k in run if len(own[k].split()) >= 3 and sum(x.count(own[k]) for x in lines) >= common_places}
+            i = max(end, i + 1)
+        out.append("\n".join(line for i, line in enumerate(own) if i not in gone))
+    return out
+
+
+def test_deleted_lines_equal_brute_force(spark):
+    rnd = random.Random(12)
+    some = ["a b", "c", "d e f", "g h i", "j k l m", "n", "o p"]
+    texts = list(dict.fromkeys("\n".join(rnd.choice(some) if rnd.random() < 0.7 else f"own{rnd.random()}"
+                                          for _ in range(rnd.randrange(1, 12))) for _ in range(40)))
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs(spark, texts), 6, 25).collect()}
+    assert got == dict(enumerate(brute_lines(texts, 6, 25)))
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["number", "text_key", "_runs", "_kept", "_doc", "run"]
+    table = docs(spark, ["one two three", "one two three", None]).withColumn("source", F.lit("a"))
+    for name in names:
+        table = table.withColumn(name, F.lit(name))
+    for out in (repeated_lines.drop_repeated_lines(table), mixing.mix(table)):
+        assert all(r[name] == name for r in out.collect() for name in names)
+
+
 def test_languages_are_told_apart(spark):
     rnd = random.Random(1)
     parts = {"x": ["ka", "lo", "mi"], "y": ["esh", "urt", "ing"]}
@@ -198,6 +252,31 @@ def test_edited_benchmark_items_are_found():
     assert hits >= 90
 
 
+def test_short_benchmark_items_are_found(spark):
+    rnd = random.Random(13)
+    items = ["What is the capital of France?", "Yes, sir", None, "?!", "what is THE capital of France"]
+    texts = ["x y what is the capital of france z", "the capital of France is what", "yes", "sir yes sir", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"], r["n_words"], r["similarity"]) for r in found} == {
+        (0, 0, 2, 6, 1.0), (0, 4, 2, 6, 1.0), (3, 1, 1, 2, 1.0)}
+    for n in range(8, 16):
+        items, hits = [prose(rnd, n) for _ in range(60)], 0
+        search = benchmark_leaks.Items(list(range(60)), [" ".join(i) for i in items])
+        for i, item in enumerate(items):
+            copy = list(item)
+            for _ in range(n // 5):
+                copy[rnd.randrange(n)] = rnd.choice(WORDS)
+            text = pa.array([" ".join(prose(rnd, 50) + copy + prose(rnd, 50))])
+            hits += (0, i) in {(t, k) for t, k, *_ in search.leaks(*word_hashes(text, PLAIN_WORDS))}
+        assert hits >= 54
+
+
+def test_null_character_is_part_of_a_word():
+    words, begins = word_hashes(pa.array(["a\0b", "a b", "\0"]))
+    assert begins.tolist() == [0, 1, 3, 4]
+
+
 def test_best_match_is_the_edit_distance():
     rnd = np.random.default_rng(7)
     for _ in range(30):
