@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens.llm import benchmark_leaks, language, mixing, near_copies, repeated_lines
@@ -19,12 +19,14 @@ from surveylens.session import shared_dir, stored
 
 #: Below this score a text has next to nothing in common with any known language.
 LEAST_SCORE = 0.05
+#: Benchmark items of fewer words turn up in clean documents by chance.
+LEAST_LEAK_WORDS = 5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters or in no known language."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    found = language.identify(docs.select("text", F.struct("*").alias("doc")), language.learn_profiles(docs))
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,25 +37,33 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return left.filter(~F.coalesce(is_empty, F.lit(False))).withColumn("n_chars", n_chars).select(*docs.columns)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Names a document by its id and text, also if the id is null."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of rows that are equal."""
     groups = stored(near_copies.link_near_copies(docs).select("row_key", "stays"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     others = groups.filter("not stays").select("row_key").distinct()
     repeated = groups.filter("stays").groupBy("row_key").count().filter("count > 1").select("row_key")
-    once = keyed.join(others.union(repeated), "row_key", "left_anti")
-    return once.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*docs.columns)
+    either = others.union(repeated)
+    once = docs.join(either, row_key(docs) == either["row_key"], "left_anti")
+    first = docs.join(repeated, row_key(docs) == repeated["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(first)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item of five words or more."""
+    leaks = benchmark_leaks.find_leaks(docs.select(row_key(docs).alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    leaking = leaks.filter(F.col("n_words") >= LEAST_LEAK_WORDS).select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaking, row_key(docs) == leaking["leaking"], "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights; ``copies`` says how often to use a document."""
-    return mixing.mix(docs).filter("copies > 0").select(*docs.columns, "copies")
+    mixed = mixing.mix(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
+    return mixed.filter("copies > 0").select("doc.*", "copies")
 
 
 STAGES = [
