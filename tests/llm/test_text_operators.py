@@ -228,6 +228,29 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert [r["text"] for r in pseudonyms.pseudonymise(changed, "key", undo=True).orderBy("doc_id").collect()] == [text, None, "", "no number 12"]
 
 
+def test_spellings_of_a_value_stay_linked(spark):
+    # Made-up personal data; the account numbers are the usual examples in manuals.
+    same = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["(212) 555-0147", "212-555-0147", "+1 212 555 0147"],
+            ["1984-02-29", "29.02.1984", "02/29/1984"], ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+            ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"], ["078-05-1120"], ["667-01-0001"], ["899-99-9999"]]
+    texts = [f"id {value}, x" for values in same for value in values]
+    others = ["DE88 3704 0044 0532 0130 00", "666-05-1120", "078-00-1120", "31.02.2021", "13/31/2021"]
+    changed = pseudonyms.pseudonymise(docs(spark, texts + others), "key")
+    new = [r["text"] for r in changed.orderBy("doc_id").collect()]
+    assert new[len(texts):] == others and not set(new[:len(texts)]) & set(texts)
+    bare, i = lambda t: re.sub("[^A-Z0-9]", "", t), 0
+    for values in same:
+        group, i = new[i:i + len(values)], i + len(values)
+        if values[0] == "1984-02-29":
+            y, m, d = group[0][3:13].split("-")
+            assert group[1:] == [f"id {d}.{m}.{y}, x", f"id {m}/{d}/{y}, x"]
+        else:
+            assert len({bare(t)[-10:] for t in group}) == 1
+        assert all(re.sub("[A-Z0-9]", "", a) == re.sub("[A-Z0-9]", "", f"id {b}, x") for a, b in zip(group, values, strict=True))
+    back = pseudonyms.pseudonymise(changed, "key", undo=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in back] == texts + others
+
+
 def test_any_area_code_counts_in_a_written_phone_number(spark):
     # Made-up phone numbers.
     texts = ["call +1 (152) 555-8590.", "call (052) 555-8590.", "call +1 152-555-8590.", "sum 152-555-8590."]
