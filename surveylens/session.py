@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables."""
@@ -37,9 +39,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder, where lost executors cannot take it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into the checkpoint folder, where lost executors cannot take it.
+
+    Nothing reads its shuffle files after that, so Spark is told to remove them at once; jobs of many
+    steps would otherwise fill the disks of the executors.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        # The setting holds for plans made while it is on, so the plan is made anew.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
 
 
 def _named(spark: SparkSession, path: str) -> str:
