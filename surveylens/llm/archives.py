@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
 from zipfile import ZIP_STORED, ZipFile, ZipInfo
 
@@ -100,7 +101,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED) -> DataFram
             .withColumn("refers_to", F.when(other, F.col("first_id"))).drop("first_id"))
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z",
+                   package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write every row of (record_id, url, html) as a record; returns (path, records) of the packages.
 
     Each task writes packages under new names, and only those of tasks that ended well are
@@ -115,18 +117,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
             path = f"{folder}/{uuid.uuid4()}.wacz"
             store, name = _store(path)
             with store.open_output_stream(name) as out:
-                n = write_package(out, _chain(first, records))
+                # Unlike a generator, chain leaves the other records open when a full package stops reading.
+                n = write_package(out, chain([first], records), package_bytes)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [n]})
 
     make_dir(pages.sparkSession, folder)
     return stored(with_revisits(pages).mapInArrow(write, "path string, records long"))
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 # Reading
 
 

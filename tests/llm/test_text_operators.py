@@ -132,6 +132,14 @@ def test_archives_come_back_whole(spark):
     assert bytes(got[3]["payload"]).decode() == "é" * 600 and got[1]["payload"] is None
 
 
+def test_records_go_on_in_another_package_when_one_is_full(spark):
+    pages = spark.range(50, numPartitions=1).selectExpr("id AS record_id", "'u' AS url", "concat('page ', id) AS html")
+    written = archives.write_archives(pages, tempfile.mkdtemp(prefix="run-"), package_bytes=1000)
+    assert written.count() > 1 and written.agg({"records": "sum"}).first()[0] == 50
+    assert {int(r["record_id"]): bytes(r["payload"]).decode() for r in archives.read_archives(written).collect()} == {
+        i: f"page {i}" for i in range(50)}
+
+
 def test_zip64_directories_are_read(monkeypatch):
     monkeypatch.setattr("zipfile.ZIP64_LIMIT", 10)
     file = BytesIO()
