@@ -8,8 +8,11 @@ instead of one job per column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +35,12 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core.
+# Most rows of a partition that a model fit keeps in memory and reads again and again.
+MOST_ROWS = 1_000_000
+
+
+def spread(df: DataFrame, rows: int = 0) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core, and one per million ``rows`` if they are counted.
 
     Wide explodes (column pairs, long forms) and iterative model fits do
     many times more work than the scan.  An input with fewer partitions than
@@ -43,7 +50,7 @@ def spread(df: DataFrame) -> DataFrame:
     callers' work after it (a 100-fold explode, tens of passes of a fit)
     outweighs moving the input once.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / MOST_ROWS))
     if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
@@ -131,23 +138,63 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"__rk_{k}" for k in keys])
 
 
-def explode_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, ...]],
-                  cast: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column combination: ``keep..., __p, v0, v1, ...``.
+# Rows that ``count_pairs`` counts at once.
+COUNTED_ROWS = 1 << 18
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
+    """Batches put together to tables of ``least_rows`` or more; the last may be smaller."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= least_rows:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def count_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]], cast: str,
+                marked: Column | None = None) -> DataFrame:
+    """How many rows have each combination of two values: ``__p, v0, v1, rows, marked``.
 
-    ``__p`` is the combination's index in ``pairs``; values are cast once per
-    row before the explode, so each exploded row is a few primitive fields.
+    ``__p`` is the pair's index in ``pairs``, ``v0`` and ``v1`` are its values as type ``cast``, and
+    ``marked`` is how many of the rows meet that condition.  Rows where either value is NULL are left
+    out.  Tasks count their own rows, so that only counts are shuffled and no row is repeated per pair.
     Turn ``__p`` back into names with ``pair_names``.
     """
-    idx = {c: i for i, c in enumerate(columns)}
-    base = spread(df).select(*keep, *[F.col(c).cast(cast).alias(f"__x{i}")
-                                      for i, c in enumerate(columns)])
-    arity = len(pairs[0])
-    cells = F.array(*[F.struct(F.lit(k).alias("__p"),
-                               *[F.col(f"__x{idx[c]}").alias(f"v{j}") for j, c in enumerate(combo)])
-                      for k, combo in enumerate(pairs)])
-    return base.select(*keep, F.explode(cells).alias("__c")).select(
-        *keep, "__c.__p", *[f"__c.v{j}" for j in range(arity)])
+    places = [(columns.index(a), columns.index(b)) for a, b in pairs]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, COUNTED_ROWS):
+            *values, mark = (pa.concat_arrays(c.chunks) for c in table.columns)
+            coded = [v.dictionary_encode() for v in values]
+            levels = [c.dictionary for c in coded]
+            # The code after the last level stands for NULL.
+            codes = [c.indices.fill_null(len(c.dictionary)).to_numpy().astype(np.int64) for c in coded]
+            mark = mark.to_numpy(zero_copy_only=False).astype(np.int64)
+            for p, (i, j) in enumerate(places):
+                wide = len(levels[j]) + 1
+                cells, n = (codes[i] * wide + codes[j]) * 2 + mark, (len(levels[i]) + 1) * wide * 2
+                if n <= 4 * len(cells):
+                    counts = np.bincount(cells, minlength=n)
+                    found = np.flatnonzero(counts)
+                    counts = counts[found]
+                else:
+                    found, counts = np.unique(cells, return_counts=True)
+                a, b, is_marked = found // 2 // wide, found // 2 % wide, found % 2
+                given = (a < len(levels[i])) & (b < len(levels[j]))
+                a, b, counts, is_marked = a[given], b[given], counts[given], is_marked[given]
+                yield pa.RecordBatch.from_pydict({
+                    "__p": pa.array(np.full(len(a), p), pa.int32()), "v0": levels[i].take(pa.array(a)),
+                    "v1": levels[j].take(pa.array(b)), "rows": pa.array(counts, pa.int64()),
+                    "marked": pa.array(counts * is_marked, pa.int64())})
+
+    mark = F.lit(False) if marked is None else F.coalesce(marked, F.lit(False))
+    base = spread(df).select(*[F.col(c).cast(cast).alias(f"__x{i}") for i, c in enumerate(columns)], mark.alias("__mark"))
+    return (base.mapInArrow(count, f"__p int, v0 {cast}, v1 {cast}, rows long, marked long")
+            .groupBy("__p", "v0", "v1").agg(F.sum("rows").alias("rows"), F.sum("marked").alias("marked")))
 
 
 def pair_names(pairs: Sequence[tuple[str, ...]], position: int) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import (
+    count_pairs,
     discrete_long,
-    explode_pairs,
     mirror_pairs,
     nan_to_null,
     numeric_long,
@@ -39,9 +39,7 @@ def pair_cells(df: DataFrame, columns: Sequence[str], diagonal: bool = False,
     """
     df = nan_to_null(df, columns)
     pairs = unordered_pairs(columns, diagonal=diagonal)
-    ex = explode_pairs(df, columns, pairs, "string" if as_text else "double")
-    counts = (ex.where(F.col("v0").isNotNull() & F.col("v1").isNotNull())
-              .groupBy("__p", "v0", "v1").agg(F.count(F.lit(1)).alias("rows")))
+    counts = count_pairs(df, columns, pairs, "string" if as_text else "double")
     return counts.select(pair_names(pairs, 0).alias("col_a"), pair_names(pairs, 1).alias("col_b"),
                          F.col("v0").alias("level_a"), F.col("v1").alias("level_b"), "rows")
 

@@ -1,9 +1,8 @@
 """How well columns separate the classes: heat-map cells, grids, box numbers.
 
 The numbers behind the charts of a profiling notebook, computed as grouped
-aggregates.  Pairs and triples of columns are produced by exploding one
-small array per row, immediately followed by a partial aggregation, so the
-shuffle carries cell counts rather than rows.
+aggregates.  Every task first counts its own rows, for all pairs or triples
+of columns, so the shuffle carries cell counts rather than rows.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.functions.columns import (
-    explode_pairs,
+    count_pairs,
     join_on_keys,
     nan_to_null,
     numeric_long,
@@ -45,14 +44,10 @@ def pair_target_rate(df: DataFrame, columns: Sequence[str], label: str, positive
     """
     df = nan_to_null(df, columns)
     pairs = unordered_pairs(columns)
-    y = F.coalesce((F.col(label) == F.lit(positive)).cast("int"), F.lit(0))
-    ex = explode_pairs(df.withColumn("__y", y), columns, pairs, "string", keep=["__y"])
-    agg = (ex.where(F.col("v0").isNotNull() & F.col("v1").isNotNull())
-           .groupBy("__p", "v0", "v1").agg(F.count(F.lit(1)).alias("rows"),
-                                           F.sum("__y").alias("__pos")))
-    counts = agg.select(pair_names(pairs, 0).alias("col_a"), pair_names(pairs, 1).alias("col_b"),
-                        F.col("v0").alias("level_a"), F.col("v1").alias("level_b"),
-                        "rows", "__pos")
+    found = count_pairs(df, columns, pairs, "string", F.col(label) == F.lit(positive))
+    counts = found.select(pair_names(pairs, 0).alias("col_a"), pair_names(pairs, 1).alias("col_b"),
+                          F.col("v0").alias("level_a"), F.col("v1").alias("level_b"),
+                          "rows", F.col("marked").alias("__pos"))
     levels = _levels(df, columns)
     spark = df.sparkSession
     pair_df = spark.createDataFrame(pairs, "col_a string, col_b string")

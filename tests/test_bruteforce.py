@@ -6,7 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from surveylens.functions import columns
 from surveylens.operators import association, clean, profile
 
 
@@ -130,3 +132,20 @@ def test_entropy_of_empty_and_constant_columns(spark):
     got = {r.column_name: r for r in profile.column_entropy(df, ["a", "b"]).collect()}
     assert got["a"].entropy is None and got["a"].levels == 0
     assert got["b"].entropy == 0.0 and got["b"].max_entropy == 0.0
+
+
+def test_pairs_are_counted_without_repeating_rows(spark, monkeypatch):
+    monkeypatch.setattr(columns, "COUNTED_ROWS", 100)
+    rng = random.Random(5)
+    rows = [(rng.choice(["x", "y", None]), rng.choice([1, 2, 3, None]), i % 401, rng.choice([True, False, None])) for i in range(900)]
+    df, names = spark.createDataFrame(rows, "a string, b int, c int, m boolean"), ["a", "b", "c"]
+    pairs = [("a", "b"), ("a", "c"), ("b", "b")]
+    want = {}
+    for row in rows:
+        for p, (x, y) in enumerate(pairs):
+            v0, v1 = row[names.index(x)], row[names.index(y)]
+            if v0 is not None and v1 is not None:
+                n, k = want.get((p, str(v0), str(v1)), (0, 0))
+                want[p, str(v0), str(v1)] = n + 1, k + (row[3] is True)
+    counted = columns.count_pairs(df, names, pairs, "string", F.col("m"))
+    assert {(r["__p"], r["v0"], r["v1"]): (r["rows"], r["marked"]) for r in counted.collect()} == want
