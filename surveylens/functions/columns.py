@@ -39,8 +39,8 @@ def is_missing(df: DataFrame, name: str) -> Column:
 MOST_ROWS = 1_000_000
 
 
-def spread(df: DataFrame, rows: int = 0) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core, and one per million ``rows`` if they are counted.
+def spread(df: DataFrame, rows: int = 0, most_rows: int = MOST_ROWS) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core and, if ``rows`` are counted, per ``most_rows`` of them.
 
     Wide explodes (column pairs, long forms) and iterative model fits do
     many times more work than the scan.  An input with fewer partitions than
@@ -50,7 +50,7 @@ def spread(df: DataFrame, rows: int = 0) -> DataFrame:
     callers' work after it (a 100-fold explode, tens of passes of a fit)
     outweighs moving the input once.
     """
-    target = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / MOST_ROWS))
+    target = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / most_rows))
     if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

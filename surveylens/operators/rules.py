@@ -19,6 +19,8 @@ from surveylens.functions.columns import one_row_join, sized_broadcast, spread
 from surveylens.session import stored
 from surveylens.sources import storage
 
+MOST_TRANSACTIONS = 250_000
+
 
 def item(column: str, value: F.Column) -> F.Column:
     """The item 'column=value'; NULL when the value is NULL."""
@@ -40,12 +42,13 @@ def frequent_itemsets(transactions: DataFrame, min_support: float) -> DataFrame:
 
     Returns ``items`` (sorted), ``size``, ``rows`` and ``support``.
     """
+    n = transactions.count()
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
-    sets = fp.fit(spread(transactions.select("items"))).freqItemsets
-    n = transactions.agg(F.count(F.lit(1)).alias("__n"))
-    return one_row_join(sets, n).select(
+    # FP-Growth keeps the transactions as objects, which are far larger than the stored rows.
+    sets = fp.fit(spread(transactions.select("items"), n, MOST_TRANSACTIONS)).freqItemsets
+    return sets.select(
         F.array_sort("items").alias("items"), F.size("items").alias("size"),
-        F.col("freq").alias("rows"), (F.col("freq") / F.col("__n")).alias("support"))
+        F.col("freq").alias("rows"), (F.col("freq") / F.lit(n)).alias("support"))
 
 
 def _bit(i: F.Column) -> F.Column:

@@ -84,3 +84,20 @@ def test_rendering_and_item_columns(spark):
     r = df2.select(rules.has_item_of("satisfaction", "antecedents"),
                    rules.has_item_of("satisfaction")).first()
     assert r[0] is False and r[1] is True
+
+
+def test_partitions_of_transactions_grow_with_their_number(spark, monkeypatch):
+    partitions = []
+
+    class Watched(rules.FPGrowth):
+        def fit(self, dataset):
+            partitions.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(rules, "FPGrowth", Watched)
+    monkeypatch.setattr(rules, "MOST_TRANSACTIONS", 10)
+    rows = [(["a", "b"],)] * 190 + [(["b"],)] * 10
+    got = rules.frequent_itemsets(spark.createDataFrame(rows, "items array<string>"), 0.5).collect()
+    assert {tuple(r["items"]): (r["rows"], r["support"]) for r in got} == {
+        ("a",): (190, 0.95), ("b",): (200, 1.0), ("a", "b"): (190, 0.95)}
+    assert partitions == [20]
