@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from surveylens.functions.columns import spread
 from surveylens.operators import features, models
 from surveylens.plans import classifiers, profiling
 
@@ -91,3 +92,7 @@ def test_both_preparations_are_searched(spark, small_dir, monkeypatch):
     assert sorted(r.preprocessing for r in got) == ["bucketed", "scaled"]
     assert searched[0][0] == searched[1][0] and {s[2] for s in searched} == {"row_index"}
     assert "age_scaled" in searched[0][1] and "age_bucket" in searched[1][1]
+
+
+def test_partitions_of_a_fit_grow_with_the_rows(spark):
+    assert spread(spark.range(100), 20_000_000).rdd.getNumPartitions() == 20
