@@ -94,5 +94,11 @@ def test_both_preparations_are_searched(spark, small_dir, monkeypatch):
     assert "age_scaled" in searched[0][1] and "age_bucket" in searched[1][1]
 
 
+def test_forest_rows_lie_in_few_partitions(spark):
+    # Each partition sends statistics of every node of the trees.
+    assert models.ordered(spark.range(1_000_000)).rdd.getNumPartitions() == 16
+    assert models.ordered(spark.range(10_000)).rdd.getNumPartitions() == 4
+
+
 def test_partitions_of_a_fit_grow_with_the_rows(spark):
     assert spread(spark.range(100), 20_000_000).rdd.getNumPartitions() == 20
