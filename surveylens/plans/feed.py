@@ -144,7 +144,7 @@ def feed_nb_refresh(spark: SparkSession, folder: str) -> DataFrame:
     def prepare(rows: DataFrame) -> DataFrame:
         return classifiers.bucketed(bucketizer, rows)
 
-    base = job_dir(spark, "feed_counts", _source(folder), table_path(folder, "survey_train"))
+    base = job_dir(spark, "feed_answer_counts", _source(folder), table_path(folder, "survey_train"))
     feed.count_values(spark, _source(folder), f"{base}/table", f"{base}/checkpoint", prepare, FEATURES, LABEL)
     classes = spark.createDataFrame([(c, None, None, n) for c, n, _ in model.classes], feed.COUNTS.format(label=LABEL))
     changes = feed.read_counts(spark, f"{base}/table", LABEL).unionByName(classes)

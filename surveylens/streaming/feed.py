@@ -24,16 +24,13 @@ the stream keeps up to date.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
-from surveylens.functions.columns import nan_to_null
+from surveylens.functions.columns import discrete_long, join_on_keys, nan_to_null
 from surveylens.functions.timeparts import utc_date, utc_hour_start, utc_week_start
 from surveylens.sources import storage
 from surveylens.sources.survey import FEED_SCHEMA, feed_stream
@@ -43,6 +40,9 @@ RESPONSE_KEY = "response_id"
 VERSION = "submitted_at"
 GENERATION = "generation-"
 BATCH = "totals-"
+ANSWERS = "answers-"
+# Every so many batches, ``count_values`` writes the newest answers of all responses, and later ones read no older folder.
+MERGED_EVERY = 50
 
 
 def latest_versions(df: DataFrame, key: str = RESPONSE_KEY, version: str = VERSION) -> DataFrame:
@@ -173,43 +173,35 @@ def count_values(spark: SparkSession, source: str, table: str, checkpoint: str,
                  once: bool = True) -> StreamingQuery:
     """Keep counts of every feature value per label over the current versions of complete responses.
 
-    The state holds each response's newest answers, so that an edit takes back what its former version
-    added and a batch costs its own size.  ``prepare`` turns rows into the values to count.  Every
-    batch writes the totals so far to a folder of its own, from those of the batch before; a repeated
-    batch writes the same again.  Former totals stay on storage.
+    Every batch writes the newest answers of its responses and the totals so far to folders of its own.
+    It adds those answers to the totals of the batch before and takes back what former versions added.
+    Both depend on earlier batches only, so a repeated batch writes the same again.  ``prepare`` turns
+    rows into the values to count.  Former folders stay on storage.
     """
-    def replaced(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Take back the answers of a response's former version and add those of its newest one."""
-        version, answers = state.get if state.exists else (None, None)
-        newest = version, answers
-        for batch in batches:
-            for found in zip(batch["version"].tolist(), batch["answers"].tolist()):
-                if newest[0] is None or found[0] > newest[0]:
-                    newest = found
-        if newest[0] != version:
-            state.update(newest)
-            changes = [(a, n) for a, n in ((answers, -1), (newest[1], 1)) if a is not None]
-            yield pd.DataFrame(changes, columns=["answers", "rows"])
-
-    rows = prepare(nan_to_null(feed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger), features))
     columns = [label, *features]
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-    answers = F.when(complete, F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])))
-    changes = (rows.select(RESPONSE_KEY, F.unix_micros(VERSION).alias("version"), answers.alias("answers"))
-               .groupBy(RESPONSE_KEY).applyInPandasWithState(
-                   replaced, "answers string, rows long", "version long, answers string", "update", "NoTimeout"))
+    rows = prepare(nan_to_null(feed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger), features))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        given = batch.select(F.from_json("answers", "map<string,string>").alias("__given"), "rows")
-        # The label's own entry counts the rows of the class.
-        values = given.select(F.col("__given")[label].alias(label), F.explode("__given").alias("feature", "value"), "rows").select(
-            label, F.when(F.col("feature") != label, F.col("feature")).alias("feature"),
-            F.when(F.col("feature") != label, F.col("value")).alias("value"), "rows")
-        before = read_counts(batch.sparkSession, table, label, batch_id)
-        totals = before.unionByName(values).groupBy(label, "feature", "value").agg(F.sum("rows").alias("rows"))
+        session, own = batch.sparkSession, f"{table}/{ANSWERS}{batch_id}"
+        newest, former = batch, None
+        if batch_id:
+            first = max(batch_id // MERGED_EVERY * MERGED_EVERY - 1, 0)
+            former = session.read.schema(batch.schema).parquet(*[f"{table}/{ANSWERS}{b}" for b in range(first, batch_id)])
+            if (batch_id + 1) % MERGED_EVERY:
+                former = join_on_keys(former, batch.select(RESPONSE_KEY), [RESPONSE_KEY], "left_semi")
+            former = latest_versions(former)
+            newest = former.unionByName(batch)
+        newest = latest_versions(newest)
+        storage.replace(newest, newest.write, own)
+        changes = _answer_counts(session.read.schema(batch.schema).parquet(own), features, label)
+        if former is not None:
+            taken_back = _answer_counts(former, features, label).withColumn("rows", -F.col("rows"))
+            changes = changes.unionByName(taken_back)
+        before = read_counts(session, table, label, batch_id)
+        totals = before.unionByName(changes).groupBy(label, "feature", "value").agg(F.sum("rows").alias("rows"))
         storage.replace(totals, totals.coalesce(1).write, f"{table}/{BATCH}{batch_id}")
 
-    writer = changes.writeStream.foreachBatch(each).outputMode("update").option("checkpointLocation", checkpoint)
+    writer = rows.select(RESPONSE_KEY, VERSION, *columns).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     q = writer.start()
     if once:
@@ -217,6 +209,14 @@ def count_values(spark: SparkSession, source: str, table: str, checkpoint: str,
     return q
 
 
+def _answer_counts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Complete rows per label, feature and value; a NULL feature counts the rows of the label."""
+    complete = rows.dropna(subset=[label, *features]).withColumn("__all", F.lit(None))
+    long = discrete_long(complete, [*features, "__all"], [label], "value")
+    feature = F.when(F.col("column_name") != "__all", F.col("column_name"))
+    return long.groupBy(label, feature.alias("feature"), "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def read_counts(spark: SparkSession, table: str, label: str, before: int | None = None) -> DataFrame:
     """The newest totals of ``count_values``, or those before a batch; no rows if there are none."""
     found = storage.names(spark, table) if storage.exists(spark, table) else []

@@ -166,6 +166,35 @@ def test_counts_follow_edits_restarts_and_crashes(spark, odd_dir, arriving, monk
     assert_same(got, duck(odd_dir, f"WITH {feed_jobs.CURRENT_SQL}\n{each}"))
 
 
+def test_counts_take_back_answers_from_before_a_merge(spark, monkeypatch):
+    """Made-up responses: one is edited in every batch, one becomes incomplete, one stays."""
+    monkeypatch.setattr(feed, "MERGED_EVERY", 2)
+    scratch = tempfile.mkdtemp(prefix="run-")
+    landing, table, ck = (os.path.join(scratch, name) for name in ("landing", "counts", "ck"))
+    batches = [[(1, 1, "Male"), (2, 1, "Male"), (3, 1, "Female")], [(1, 2, "Female")], [(1, 3, "Male"), (2, 2, None)],
+               [(1, 2, "Female"), (1, 4, "Female")], [(1, 5, "Male"), (1, 5, "Male")]]
+    for batch in batches:
+        rows = spark.createDataFrame(batch, "response_id long, minute int, gender string").selectExpr(
+            "response_id", "timestamp_seconds(60 * minute) AS submitted_at", "gender", "'satisfied' AS satisfaction")
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        feed.count_values(spark, landing, table, ck, lambda given: given, ["gender"], "satisfaction")
+    got = {(r.feature, r.value): r.rows for r in feed.read_counts(spark, table, "satisfaction").where("rows <> 0").collect()}
+    assert got == {(None, None): 2, ("gender", "Male"): 1, ("gender", "Female"): 1}
+
+
+def test_counting_a_feed_starts_no_python_per_response(spark, monkeypatch):
+    """A Python call for each response takes milliseconds, which is too long for feeds of millions."""
+    from pyspark.sql.group import GroupedData
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    scratch = tempfile.mkdtemp(prefix="run-")
+    landing, table, ck = (os.path.join(scratch, name) for name in ("landing", "counts", "ck"))
+    spark.range(1000).selectExpr("id AS response_id", "timestamp_seconds(id) AS submitted_at", "'Male' AS gender",
+                                 "'satisfied' AS satisfaction").write.parquet(landing)
+    feed.count_values(spark, landing, table, ck, lambda given: given, ["gender"], "satisfaction")
+    assert {r.rows for r in feed.read_counts(spark, table, "satisfaction").collect()} == {1000}
+
+
 def test_a_saved_model_is_not_fitted_again(spark, small_dir, monkeypatch):
     from surveylens.plans import classifiers
 
