@@ -117,7 +117,8 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType = SPLIT_SCHEMA) -> Da
     fields = ", ".join(f"{f.name} string" for f in schema.fields)
     parsed = F.from_csv("line", f"{fields}, __broken string", {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__broken", "escape": '"', "nullValue": "\0", "emptyValue": ""})
-    rows = lines.where(F.col("line_number") > 1).withColumn("__row", parsed)
+    # As a generator the parser runs once a line; a later filter would otherwise repeat it for every field.
+    rows = lines.where(F.col("line_number") > 1).withColumn("__row", F.explode(F.array(parsed)))
     is_broken, values = F.col("__row.__broken").isNotNull(), []
     for f in schema.fields:
         text = F.col(f"__row.{f.name}")

@@ -38,3 +38,11 @@ def test_features_and_label_come_back_together(spark):
     codes = {"no": 0, "Yes": 1, "yes": 2, None: None}
     back = sorted(tuple(r) for r in answers.join(labels, "row_index").collect())
     assert back == [(i, x, codes[y]) for i, x, y in rows]
+
+
+def test_a_csv_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("1,2,a", 2), ("broken", 3)], "line string, line_number int")
+    whole = parse_csv_lines(lines, SCHEMA).where("record is not null").select("record.*")
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") + plan.count("csvtostructs(") == 1
+    assert [tuple(r) for r in whole.collect()] == [(1, 2.0, "a")]
