@@ -30,11 +30,11 @@ def deduplicated_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(f"{base}/table")
 
 
-def current_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the upserting stream and return the current version of every response."""
+def current_versions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Run the upserting stream and return the current version of every response, or ``columns`` of it."""
     base = job_dir(spark, "feed_versions", _source(folder))
     feed.keep_current(spark, _source(folder), f"{base}/table", f"{base}/checkpoint")
-    return feed.read_current(spark, f"{base}/table")
+    return feed.read_current(spark, f"{base}/table", columns)
 
 
 def feed_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ FEED_UPSERT_RESPONSES_SQL = f"WITH {CURRENT_SQL} SELECT * EXCLUDE (rn) FROM curr
 
 def feed_hourly_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current responses per hour of submission and satisfaction answer."""
-    return feed.hourly_counts(current_versions(spark, folder), LABEL)
+    return feed.hourly_counts(current_versions(spark, folder, [LABEL]), LABEL)
 
 
 FEED_HOURLY_CLASS_COUNTS_SQL = f"""WITH {CURRENT_SQL}
@@ -80,7 +80,7 @@ FEED_DAILY_RATING_MEANS_SQL = f"WITH {CURRENT_SQL}\n" + "\nUNION ALL\n".join(
 
 def feed_flight_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Satisfied share per flight over current responses."""
-    return feed.group_rates(current_versions(spark, folder), "flight_code", LABEL, POSITIVE)
+    return feed.group_rates(current_versions(spark, folder, ["flight_code", LABEL]), "flight_code", LABEL, POSITIVE)
 
 
 FEED_FLIGHT_SATISFACTION_SQL = f"""WITH {CURRENT_SQL}
@@ -93,7 +93,7 @@ FROM current GROUP BY flight_code"""
 
 def feed_class_balance_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly satisfied share of current answers against the training split's share."""
-    return feed.weekly_share_drift(current_versions(spark, folder), tables.train(spark, folder),
+    return feed.weekly_share_drift(current_versions(spark, folder, [LABEL]), tables.train(spark, folder),
                                    LABEL, POSITIVE)
 
 

@@ -133,9 +133,13 @@ def keep_current(spark: SparkSession, source: str, table: str, checkpoint: str,
     return q
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of every response stored in ``table``."""
-    return latest_versions(spark.read.schema(FEED_SCHEMA).parquet(f"{table}/{GENERATION}{_generation(spark, table)}"))
+def read_current(spark: SparkSession, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The current version of every response stored in ``table``.
+
+    With ``columns``, only those, the key and the version are read and shuffled.
+    """
+    stored = spark.read.schema(FEED_SCHEMA).parquet(f"{table}/{GENERATION}{_generation(spark, table)}")
+    return latest_versions(stored if columns is None else stored.select(*dict.fromkeys([*RECORD_KEY, *columns])))
 
 
 # --------------------------------------------------------------------------- scoring

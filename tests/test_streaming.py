@@ -82,6 +82,13 @@ def test_newer_version_wins_regardless_of_arrival_order(spark):
     assert row["channel"] == "app"
 
 
+@pytest.mark.parametrize("job, unused", [(feed_jobs.feed_flight_satisfaction, "inflight_wifi_service")])
+def test_aggregates_read_only_their_columns(spark, odd_dir, job, unused):
+    plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    newest = [line for line in plan.splitlines() if "max_by(" in line]
+    assert newest and not any(unused in line for line in newest)
+
+
 def test_dedup_survives_restart(spark, odd_dir, arriving):
     scratch, parts, names = arriving
     landing = os.path.join(scratch, "landing_dedup")
