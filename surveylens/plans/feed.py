@@ -70,7 +70,7 @@ FROM current GROUP BY ALL"""
 
 def feed_daily_rating_means(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean of each rating over current responses, answers 1 to 5 only."""
-    return feed.daily_rating_means(current_versions(spark, folder), RATINGS)
+    return feed.daily_rating_means(current_versions(spark, folder, RATINGS), RATINGS)
 
 
 FEED_DAILY_RATING_MEANS_SQL = f"WITH {CURRENT_SQL}\n" + "\nUNION ALL\n".join(

@@ -82,7 +82,7 @@ def test_newer_version_wins_regardless_of_arrival_order(spark):
     assert row["channel"] == "app"
 
 
-@pytest.mark.parametrize("job, unused", [(feed_jobs.feed_flight_satisfaction, "inflight_wifi_service")])
+@pytest.mark.parametrize("job, unused", [(feed_jobs.feed_flight_satisfaction, "inflight_wifi_service"), (feed_jobs.feed_daily_rating_means, "flight_code")])
 def test_aggregates_read_only_their_columns(spark, odd_dir, job, unused):
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
     newest = [line for line in plan.splitlines() if "max_by(" in line]
