@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveylens.llm.near_copies import packed
 from surveylens.llm.text import n_words, read
-from surveylens.session import stored
 
 #: Runs of so many words are deleted wherever they repeat.
 LEAST_WORDS = 10
@@ -26,14 +26,16 @@ LEAST_WORDS = 10
 COMMON_WORDS, COMMON_PLACES = 3, 10
 
 
-def ranked(keyed: DataFrame, keys: list[str]) -> DataFrame:
+def ranked(keyed: DataFrame, keys: list[str], in_one: bool = False) -> DataFrame:
     """Give rows with equal keys one rank, in the order of the keys, and leave out keys that occur once.
 
     Adds ``rank``, ``n`` (rows in the interval) and ``is_first``: whether the row is the earliest of them.
+    Rows that lie ``in_one`` partition are sorted there; to deal them by range would only start more tasks.
     """
     where = F.struct("id", "text_key", "line")
     intervals = keyed.groupBy(*keys).agg(F.count("*").alias("n"), F.min(where).alias("first")).filter("n > 1")
-    in_order = (intervals.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    dealt = intervals if in_one else intervals.repartitionByRange(*keys)
+    in_order = (dealt.sortWithinPartitions(*keys)
                 .select(*keys, "n", "first", F.monotonically_increasing_id().alias("rank")))
     return keyed.join(in_order, keys).select(
         *[c for c in keyed.columns if c not in keys], "rank", "n", where.eqNullSafe(F.col("first")).alias("is_first"))
@@ -45,13 +47,14 @@ def repeated_runs(lines: DataFrame, least_words: int = LEAST_WORDS, common_place
     ``lines`` has one row for each line with a word: text_key (names the text), id (orders the texts),
     line (counts such lines), at (its line number), words, and a and b (hashes of the line).
     """
-    suffixes = stored(ranked(lines, ["a", "b"]))
+    suffixes = packed(ranked(lines, ["a", "b"]))
     length, found = 1, []
     while not suffixes.isEmpty():
         found.append(suffixes.filter(~F.col("is_first")).select("text_key", "line", "at", "words", "n", F.lit(length).alias("reach")))
         head = suffixes.drop("is_first", "n").withColumnRenamed("rank", "head")
         tail = suffixes.select("text_key", (F.col("line") - length).alias("line"), F.col("rank").alias("tail"))
-        suffixes = stored(ranked(head.join(tail, ["text_key", "line"]), ["head", "tail"]))
+        longer = packed(head.join(tail, ["text_key", "line"]))
+        suffixes = packed(ranked(longer, ["head", "tail"], longer.rdd.getNumPartitions() == 1))
         length *= 2
     if not found:
         return lines.select("text_key", F.col("at").alias("start"), F.col("at").alias("end")).limit(0)

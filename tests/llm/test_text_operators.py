@@ -102,6 +102,13 @@ def test_deleted_lines_equal_brute_force(spark):
     assert got == dict(enumerate(brute_lines(texts, 6, 25)))
 
 
+def test_small_stored_tables_need_no_exchange(spark):
+    small = near_copies.packed(spark.range(100).groupBy((F.col("id") % 7).alias("key")).count())
+    longer = repeated_lines.ranked(small.select("key", F.lit(1).alias("id"), F.lit(2).alias("text_key"), F.lit(3).alias("line")), ["id"], True)
+    assert "Exchange" not in longer._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    assert longer.count() == 7
+
+
 def test_columns_may_have_any_names(spark):
     names = ["number", "text_key", "_runs", "_kept", "_doc", "run"]
     table = docs(spark, ["one two three", "one two three", None]).withColumn("source", F.lit("a"))
