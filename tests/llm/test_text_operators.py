@@ -221,6 +221,21 @@ def test_passages_that_earlier_texts_have_in_part_are_found(spark):
     assert found == {(120 + i, 80 + i) for i in range(40)}
 
 
+def test_later_comparisons_of_passages_read_no_more_than_earlier_ones(spark, monkeypatch):
+    rnd, inputs, stored = random.Random(12), [], repeated_passages.stored
+
+    def counted(df):
+        if df.columns == ["a", "b", "at"]:
+            inputs.append(df._jdf.queryExecution().analyzed().toString().count("LogicalRDD"))
+        return stored(df)
+
+    monkeypatch.setattr(repeated_passages, "stored", counted)
+    passages = [[f"p{i}x{j}" for j in range(60)] for i in range(20)]
+    parts = ((0, 40), (20, 60), (0, 60), (0, 60))
+    repeated_passages.find_repeats(docs(spark, [" ".join(prose(rnd, 80) + p[a:b] + prose(rnd, 80)) for a, b in parts for p in passages]))
+    assert len(inputs) > 2 and inputs[-1] == inputs[1]
+
+
 def test_mix_meets_targets(spark):
     rnd = random.Random(5)
     rows = [(i, " ".join("x" * rnd.randrange(1, 40)), rnd.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
